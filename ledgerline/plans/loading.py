@@ -100,3 +100,38 @@ def recover_interrupted_load(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     runs.load_quarantine(wh, runs.validate(wh, catalog), as_of)
     runs.load_warehouse(wh, catalog, as_of)
     return wh.tables().where(F.col("table_name") != "staging")
+
+
+class TableRewritten(RuntimeError):
+    """Raised when a step that had nothing to do rewrote a table's files."""
+
+
+def _snapshot(wh) -> dict[str, tuple[int, frozenset]]:
+    """Row count and data files of each table (file names only reach the driver)."""
+    out = {}
+    for name, df in (("staging", wh.staging()), ("fact", wh.fact()), ("quarantine", wh.quarantine())):
+        out[name] = (df.count(), frozenset(df.inputFiles()))
+    return out
+
+
+def empty_input_noop(spark: SparkSession, tables_dir: str, lnd: Landing, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A daily run whose newest file has no rows, then one more load, over a loaded warehouse.
+
+    The warehouse first receives one load, as the previous run would have
+    left it.  Then the empty file gives an empty delta (no staging write), and
+    both loads find every error pair stored and no newer valid row (no
+    quarantine or fact write).  Returns rows before and after per table and
+    raises ``TableRewritten`` if any table's files changed.
+    """
+    wh = warehouse(spark, tables_dir, "noop")
+    catalog = table(spark, tables_dir, "product_catalog")
+    runs.load_warehouse(wh, catalog, as_of)
+    before = _snapshot(wh)
+    runs.daily_run(wh, lnd, catalog, as_of)
+    runs.load_warehouse(wh, catalog, as_of)
+    after = _snapshot(wh)
+    changed = [t for t in before if before[t][1] != after[t][1]]
+    if changed:
+        raise TableRewritten(f"tables rewritten by a run with nothing to do: {changed}")
+    rows = [(t, before[t][0], after[t][0]) for t in before]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")

@@ -34,7 +34,7 @@ from ledgerline.schema import (
 )
 
 _CORRUPT = "_corrupt_record"
-_RAW_SCHEMA = T.StructType(
+RAW_LINE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in TXN_COLUMNS] + [T.StructField(_CORRUPT, T.StringType())]
 )
 
@@ -117,7 +117,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> Landing:
     file by ``parse_landing_lines`` so that each file's header can be checked.
     """
     lines = (
-        spark.read.schema(_RAW_SCHEMA)
+        spark.read.schema(RAW_LINE_SCHEMA)
         .option("header", False)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -139,6 +139,17 @@ def with_line_metadata(lines: DataFrame) -> DataFrame:
     )
 
 
+def scan_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Every landing file under ``folder``: (rows of accepted files, rejected files).
+
+    Rows keep every field as text, with ``batch_file`` and ``malformed_line``;
+    a file whose header is not the canonical seven columns in order is not
+    read and appears in the second frame with the header found.
+    """
+    landing = read_landing_folder(spark, folder)
+    return accepted_rows(landing), rejected_files(landing)
+
+
 def accepted_rows(landing: Landing) -> DataFrame:
     """Rows of batches whose header is canonical (CSV binds fields by position)."""
     good = landing.files.where(header_ok(F.col("header"))).select(F.col("file_name").alias("batch_file"))
