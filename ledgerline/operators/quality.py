@@ -66,18 +66,34 @@ def incomplete():
     return out
 
 
-def annotate(staging: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_marks(catalog: DataFrame) -> DataFrame:
+    """Distinct catalog ids marked ``_known``, broadcast only when the catalog is small enough.
+
+    The size check is one bounded job; callers validating many batches
+    against the same catalog prepare this once.
+    """
+    return sized_broadcast(known_products(catalog).withColumn("_known", F.lit(True)), CATALOG_BROADCAST_ROWS)
+
+
+def catalog_fingerprint(catalog: DataFrame) -> tuple:
+    """Row count and an order-free hash sum of the known ids: equal when the catalog is unchanged."""
+    row = known_products(catalog).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("product_id").cast("decimal(38,0)")), F.lit(0))
+    ).first()
+    return (row[0], str(row[1]))
+
+
+def annotate(staging: DataFrame, catalog: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Staged rows with ``errors``: the messages of every rule they fail, in rule order.
 
     Uniqueness counts copies of each id (NULL ids equal) without sending all
     NULL ids to one task; the product check is a left join to the distinct
-    catalog ids, broadcast when the catalog is small enough.
+    catalog ids, broadcast when the catalog is small enough (``marks``, from
+    ``product_marks``, saves the size check when given).
     """
     rows = require_schema(staging)
     counted = with_key_count(rows, [], "transaction_id", "_copies")
-    products = sized_broadcast(
-        known_products(catalog).withColumn("_known", F.lit(True)), CATALOG_BROADCAST_ROWS
-    )
+    products = marks if marks is not None else product_marks(catalog)
     marked = counted.join(products, "product_id", "left")
     errors = F.array_compact(
         F.array(

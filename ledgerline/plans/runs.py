@@ -47,29 +47,44 @@ def check_header(landing: Landing, name: str) -> None:
         raise HeaderMismatch(f"{name}: header {header!r} is not {CANONICAL_HEADER!r}")
 
 
-def ingest_file(wh: Warehouse, landing: Landing, name: str, as_of, strict: bool = False) -> dict:
-    """Bring one landing batch into staging.
-
-    The classified and gated rows are checkpointed before anything is written:
-    they depend on the staging buckets that the upsert then replaces.  Returns
-    the batch's insert / update / ignore counts.
+def ingest_rows(
+    wh: Warehouse, landing: Landing, name: str, as_of, strict: bool = False, header: str | None = None
+) -> tuple[dict, DataFrame]:
+    """Bring one landing batch into staging; returns its change counts and accepted rows.
+
+    Only the change labels depend on staging's current files, so only they are
+    checkpointed before the upsert replaces the buckets they were read from.
+    The accepted rows (new or strictly newer, passing the gate, one per id)
+    are exactly the staging rows this batch changed.
     """
-    check_header(landing, name)
+    if header is None:
+        check_header(landing, name)
+    elif header != CANONICAL_HEADER:
+        raise HeaderMismatch(f"{name}: header {header!r} is not {CANONICAL_HEADER!r}")
     conformed = conform_types(landing.of_file(name))
     classified = classify_changes(conformed, wh.staging()).checkpoint(eager=True)
     counts = {r["change"]: r["n"] for r in classified.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
-    gated = gate_classified(classified, conformed.where(F.col("malformed"))).checkpoint(eager=True)
+    # The gate depends only on the checkpointed labels and the batch itself, so a
+    # lost cached block recomputes to the same rows even after staging changes.
+    gated = gate_classified(classified, conformed.where(F.col("malformed"))).persist()
     errors = gated.where(F.col("error_message").isNotNull()).select(*TXN_COLUMNS, "error_message")
     if strict and not errors.isEmpty():
+        gated.unpersist()
         raise GateRejected(f"{name}: rows fail staging constraints")
     wh.append_quarantine(quarantine_additions(errors, wh.quarantine(), as_of))
-    wh.merge_staging(gated.where(F.col("error_message").isNull()).select(*TXN_COLUMNS))
-    return counts
+    accepted = gated.where(F.col("error_message").isNull()).select(*TXN_COLUMNS)
+    wh.merge_staging(accepted)
+    return counts, accepted
+
+
+def ingest_file(wh: Warehouse, landing: Landing, name: str, as_of, strict: bool = False) -> dict:
+    """Bring one landing batch into staging; returns its insert / update / ignore counts."""
+    return ingest_rows(wh, landing, name, as_of, strict)[0]
 
 
-def validate(wh: Warehouse, catalog: DataFrame) -> DataFrame:
+def validate(wh: Warehouse, catalog: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """All of staging annotated with its rule failures (schema checked first)."""
-    return quality.annotate(wh.staging(), catalog)
+    return quality.annotate(wh.staging(), catalog, marks)
 
 
 def load_quarantine(wh: Warehouse, annotated: DataFrame, as_of) -> int:
@@ -80,16 +95,16 @@ def load_fact(wh: Warehouse, annotated: DataFrame) -> int:
     return wh.merge_fact(quality.valid_rows(annotated))
 
 
-def load_warehouse(wh: Warehouse, catalog: DataFrame, as_of) -> dict:
-    """Validate staging, write new error pairs to quarantine, then upsert fact.
+def load_annotated(wh: Warehouse, annotated: DataFrame, as_of) -> dict:
+    """Write new error pairs to quarantine, then upsert valid rows into fact.
 
     Quarantine is written before fact, as two separate commits; if the fact
     write fails, rerunning the load adds no quarantine pair twice and
-    completes fact.  The annotated staging is persisted once for both writes
-    (staging does not change during a load, so a lost block recomputes to the
-    same rows).
+    completes fact.  The annotated rows are persisted once for both writes
+    (their inputs do not change during a load, so a lost block recomputes to
+    the same rows).
     """
-    annotated = validate(wh, catalog).persist()
+    annotated = annotated.persist()
     try:
         added = load_quarantine(wh, annotated, as_of)
         months = load_fact(wh, annotated)
@@ -98,6 +113,11 @@ def load_warehouse(wh: Warehouse, catalog: DataFrame, as_of) -> dict:
     return {"quarantined": added, "fact_months": months}
 
 
+def load_warehouse(wh: Warehouse, catalog: DataFrame, as_of, marks: DataFrame | None = None) -> dict:
+    """Validate all of staging, write new error pairs to quarantine, then upsert fact."""
+    return load_annotated(wh, validate(wh, catalog, marks), as_of)
+
+
 def daily_run(wh: Warehouse, landing: Landing, catalog: DataFrame, as_of) -> dict:
     """Ingest the newest batch by name, then load; a bad header stops before any write."""
     name = latest_file(landing.files)
@@ -113,22 +133,48 @@ def file_names(landing: Landing) -> list[tuple[str, str]]:
     return sorted((r[0], r[1]) for r in landing.files.select("file_name", "header").collect())
 
 
+class LoadState:
+    """Whether the warehouse is settled against a catalog: fully loaded since its last change.
+
+    Staging holds one row per id and every rule judges a row alone, so once a
+    full load has run, a later load with an unchanged catalog can only find new
+    errors or newer valid versions among the rows changed since.  The state
+    lives in memory: a restarted process starts unsettled and loads in full.
+    """
+
+    def __init__(self):
+        self.settled_for = None
+
+    def load(self, wh: Warehouse, catalog: DataFrame, changed: DataFrame, as_of) -> dict:
+        """Load after an ingest: only ``changed`` rows when settled, else all of staging."""
+        fingerprint = quality.catalog_fingerprint(catalog)
+        marks = quality.product_marks(catalog)
+        if fingerprint == self.settled_for:
+            result = load_annotated(wh, quality.annotate(changed, catalog, marks), as_of)
+        else:
+            result = load_warehouse(wh, catalog, as_of, marks)
+        self.settled_for = fingerprint
+        return result
+
+
 def apply_files(
     wh: Warehouse,
     landing: Landing,
     catalog: DataFrame | None,
     as_of,
     names: list[tuple[str, str]] | None = None,
+    state: LoadState | None = None,
 ) -> list[str]:
     """Apply batches one at a time in name order, skipping files already recorded.
 
-    Each batch is ingested and, when a catalog is given, followed by a load;
-    the tables are written after each file and the file is then recorded in
-    the run log.  A batch with a bad header is recorded as skipped.  A stop
-    between the writes and the record reapplies the file, which changes
-    nothing because every step is idempotent.
+    Each batch is ingested and, when a catalog is given, followed by a load
+    (see ``LoadState``); the tables are written after each file and the file
+    is then recorded in the run log.  A batch with a bad header is recorded as
+    skipped.  A stop between the writes and the record reapplies the file,
+    which changes nothing because every step is idempotent.
     """
     done = wh.applied_files()
+    state = state or LoadState()
     applied = []
     for name, header in names if names is not None else file_names(landing):
         if name in done:
@@ -137,9 +183,9 @@ def apply_files(
             log.warning("skipping %s: header %r", name, header)
             wh.record_run(name, SKIPPED_HEADER)
             continue
-        counts = ingest_file(wh, landing, name, as_of)
+        counts, accepted = ingest_rows(wh, landing, name, as_of, header=header)
         if catalog is not None:
-            load_warehouse(wh, catalog, as_of)
+            state.load(wh, catalog, accepted, as_of)
         wh.record_run(name, APPLIED, counts)
         applied.append(name)
     return applied

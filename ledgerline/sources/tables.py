@@ -198,32 +198,41 @@ class Warehouse:
     def merge_fact(self, valid: DataFrame) -> int:
         """Upsert valid rows on (transaction_id, transaction_date); strictly newer wins.
 
-        Only rows that insert a pair or carry a newer version form the delta;
-        the delta is checkpointed, and only the months it touches are rewritten.
-        Returns the number of months rewritten.
+        Fact is read only in the months the valid rows fall in (partition
+        pruning).  Only rows that insert a pair or carry a newer version form
+        the delta; the delta is checkpointed, and only the months it touches
+        are rewritten.  Returns the number of months rewritten.
         """
         keys = ["transaction_id", "transaction_date"]
-        delta = newer_than_stored(valid.select(*TXN_COLUMNS), self.fact(), keys)
-        delta = delta.withColumn(FACT_PARTITION, month_of("transaction_date")).checkpoint(eager=True)
+        valid = valid.select(*TXN_COLUMNS).withColumn(FACT_PARTITION, month_of("transaction_date"))
+        months_in = [r[0] for r in valid.select(FACT_PARTITION).distinct().collect()]
+        if not months_in:
+            return 0
+        stored = self.fact_months(months_in)
+        delta = newer_than_stored(valid, stored, keys).checkpoint(eager=True)
         months = [r[0] for r in delta.select(FACT_PARTITION).distinct().collect()]
         if not months:
             return 0
-        stored = self.fact_months(months).withColumn(FACT_PARTITION, month_of("transaction_date"))
-        merged = newest_per_key(stored, delta, keys)
+        touched = self.fact_months(months).withColumn(FACT_PARTITION, month_of("transaction_date"))
+        merged = newest_per_key(touched, delta, keys)
         self._overwrite_partitions(merged, FACT_PARTITION, self.fact_path, "customer_id")
         return len(months)
 
     def append_quarantine(self, additions: DataFrame) -> int:
         """Append new quarantine rows; returns how many (0 means no write).
 
-        ``additions`` is checkpointed first so that the rows counted are the
-        rows written, and replaying never re-reads a quarantine that now
-        contains them.
+        ``additions`` is persisted so that the rows counted are the rows
+        written.  Appending never rewrites stored files, and the file listing
+        of quarantine is fixed when the plan is made, so a lost block
+        recomputed during the write sees the same stored pairs.
         """
-        fresh = additions.select(*QUARANTINE_SCHEMA.fieldNames()).checkpoint(eager=True)
-        n = fresh.count()
-        if n:
-            fresh.write.mode("append").parquet(self.quarantine_path)
+        fresh = additions.select(*QUARANTINE_SCHEMA.fieldNames()).persist()
+        try:
+            n = fresh.count()
+            if n:
+                fresh.write.mode("append").parquet(self.quarantine_path)
+        finally:
+            fresh.unpersist()
         return n
 
     def record_run(self, file_name: str, outcome: str, counts: dict | None = None, at=None) -> None:
