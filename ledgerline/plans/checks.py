@@ -146,7 +146,7 @@ SELECT batch_file, transaction_id, customer_id, product_id, amount, transaction_
          CASE WHEN raw_transaction_date IS NOT NULL AND transaction_date IS NULL THEN 'transaction_date' END,
          CASE WHEN raw_status IS NOT NULL AND status IS NULL THEN 'status' END,
          CASE WHEN raw_updated_at IS NOT NULL AND updated_at IS NULL THEN 'updated_at' END
-       ], x -> x IS NOT NULL) AS bad_fields,
+       ], lambda x: x IS NOT NULL) AS bad_fields,
        malformed
 FROM c
 """
