@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.convert import conform_types
 from ledgerline.operators import quality
 from ledgerline.operators.views import current_rows, superseded_rows
+from ledgerline.plans.checks import CONFORMED_FEED_SQL, DQ_VALID_ROWS_SQL
 from ledgerline.plans.inputs import table
 from ledgerline.schema import SUM_TYPE, TXN_COLUMNS
 
@@ -251,37 +252,37 @@ def landing_vs_staging_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def amendment_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per transaction with two or more landed versions: first and last amount and status."""
+    """Per transaction with two or more landed versions: first and last amount and status.
+
+    The first and last rows are picked by partially aggregated ``max`` over
+    structs (earliest / latest version first; ties to the greater file name,
+    then a NULL amount or status, then the greater value), so a transaction
+    with very many rows never lands whole in one task.
+    """
     raw = table(spark, tables_dir, "txn_feed").withColumns(
         {"raw_status": F.col("status"), "raw_id": F.col("transaction_id")}
     )
     rows = _conform_keep(raw).where(F.col("transaction_id").isNotNull() & F.col("updated_at").isNotNull())
+    micros = F.unix_micros("updated_at")
     ties = [
-        F.col("batch_file").desc_nulls_first(),
-        F.col("amount").desc_nulls_first(),
-        F.col("raw_status").desc_nulls_first(),
+        F.col("batch_file"),
+        F.col("amount").isNull(),
+        F.col("amount"),
+        F.col("raw_status").isNull(),
+        F.col("raw_status"),
     ]
-    by_id = Window.partitionBy("transaction_id")
-    ranked = (
-        rows.withColumn("_versions", F.size(F.collect_set("updated_at").over(by_id)))
-        .where("_versions >= 2")
-        .withColumn("_first", F.row_number().over(by_id.orderBy(F.col("updated_at").asc(), *ties)))
-        .withColumn("_last", F.row_number().over(by_id.orderBy(F.col("updated_at").desc(), *ties)))
-        .where("_first = 1 OR _last = 1")
-    )
-    picked = ranked.groupBy("transaction_id").agg(
-        F.max_by("amount", F.col("_first") == 1).alias("first_amount"),
-        F.max_by("amount", F.col("_last") == 1).alias("last_amount"),
-        F.max_by("raw_status", F.col("_first") == 1).alias("first_status"),
-        F.max_by("raw_status", F.col("_last") == 1).alias("last_status"),
-    )
+    picked = rows.groupBy("transaction_id").agg(
+        F.count_distinct("updated_at").alias("_versions"),
+        F.max(F.struct((-micros).alias("v"), *ties)).alias("_first"),
+        F.max(F.struct(micros.alias("v"), *ties)).alias("_last"),
+    ).where("_versions >= 2")
     return picked.select(
         "transaction_id",
-        "first_amount",
-        "last_amount",
-        (F.col("last_amount") - F.col("first_amount")).cast("decimal(11,2)").alias("amount_delta"),
-        "first_status",
-        "last_status",
+        F.col("_first.amount").alias("first_amount"),
+        F.col("_last.amount").alias("last_amount"),
+        (F.col("_last.amount") - F.col("_first.amount")).cast("decimal(11,2)").alias("amount_delta"),
+        F.col("_first.raw_status").alias("first_status"),
+        F.col("_last.raw_status").alias("last_status"),
     )
 
 
@@ -330,3 +331,148 @@ def exact_repeat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where("copies >= 2")
     )
+
+
+# --- the same reports as plain SQL over the input tables ----------------------
+
+
+_COLS = "transaction_id, customer_id, product_id, amount, transaction_date, status, updated_at"
+
+_CURRENT = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id
+                               ORDER BY updated_at DESC, transaction_date DESC) AS rn
+  FROM fact_txns) WHERE rn = 1
+"""
+
+FACT_CURRENT_VIEW_SQL = _CURRENT
+
+SUPERSEDED_FACT_ROWS_SQL = f"""
+SELECT {_COLS} FROM fact_txns f
+WHERE NOT EXISTS (SELECT 1 FROM ({_CURRENT}) c
+                  WHERE c.transaction_id = f.transaction_id AND c.transaction_date = f.transaction_date)
+"""
+
+MONTHLY_FACT_TOTALS_SQL = f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS txn_month, status,
+       count(*)::BIGINT AS transactions, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM ({_CURRENT}) GROUP BY ALL
+"""
+
+CUSTOMER_TOTALS_SQL = f"""
+SELECT customer_id, count(*)::BIGINT AS transactions,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'completed'), 0) AS DECIMAL(20,2)) AS completed_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'refunded'), 0) AS DECIMAL(20,2)) AS refunded_amount
+FROM ({_CURRENT}) GROUP BY customer_id
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY completed_amount DESC, customer_id)::INTEGER AS rank,
+       customer_id, completed_amount
+FROM ({CUSTOMER_TOTALS_SQL}) ORDER BY completed_amount DESC, customer_id LIMIT 10
+"""
+
+PRODUCT_SALES_NAMED_SQL = f"""
+SELECT s.product_id, p.product_name, count(*)::BIGINT AS transactions,
+       CAST(coalesce(sum(s.amount) FILTER (WHERE s.status = 'completed'), 0) AS DECIMAL(20,2)) AS completed_amount
+FROM ({_CURRENT}) s LEFT JOIN product_catalog p ON p.product_id = s.product_id
+GROUP BY s.product_id, p.product_name
+"""
+
+REFUND_RATE_BY_PRODUCT_SQL = f"""
+SELECT product_id, count(*)::BIGINT AS transactions,
+       count(*) FILTER (WHERE status = 'refunded')::BIGINT AS refunded,
+       (count(*) FILTER (WHERE status = 'refunded'))::DOUBLE / count(*) AS refund_rate
+FROM ({_CURRENT}) GROUP BY product_id
+"""
+
+CUSTOMER_LATEST_ACTIVITY_SQL = f"""
+SELECT customer_id, max(transaction_date) AS last_date, max(updated_at) AS last_version,
+       count(*)::BIGINT AS transactions
+FROM ({_CURRENT}) GROUP BY customer_id
+"""
+
+UNKNOWN_PRODUCTS_SQL = """
+SELECT s.product_id, count(*)::BIGINT AS rows,
+       coalesce(bool_or(EXISTS (SELECT 1 FROM product_catalog p
+                                WHERE p.product_id = upper(trim(s.product_id, ' ' || chr(9) || chr(10) || chr(13))))),
+                false) AS fixable
+FROM staged_txns s
+WHERE s.product_id IS NULL OR s.product_id NOT IN (SELECT product_id FROM product_catalog)
+GROUP BY s.product_id
+"""
+
+REPEATED_QUARANTINE_PAIRS_SQL = """
+SELECT transaction_id, error_message, count(*)::BIGINT AS entries,
+       min(error_timestamp) AS first_entry, max(error_timestamp) AS last_entry
+FROM error_store GROUP BY transaction_id, error_message HAVING count(*) >= 2
+"""
+
+QUARANTINE_SUMMARY_SQL = """
+SELECT error_message, CAST(date_trunc('month', CAST(error_timestamp AS DATE)) AS DATE) AS error_month,
+       count(*)::BIGINT AS entries, count(DISTINCT transaction_id)::BIGINT AS transactions
+FROM error_store GROUP BY ALL
+"""
+
+STALE_QUARANTINE_ENTRIES_SQL = f"""
+SELECT e.error_id, e.transaction_id, e.error_message, v.updated_at AS valid_version
+FROM error_store e JOIN ({DQ_VALID_ROWS_SQL}) v ON v.transaction_id = e.transaction_id
+"""
+
+STAGING_FACT_RECONCILIATION_SQL = f"""
+SELECT s.transaction_id,
+       (SELECT count(*) FROM fact_txns f WHERE f.transaction_id = s.transaction_id)::BIGINT AS fact_rows,
+       CASE WHEN EXISTS (SELECT 1 FROM fact_txns f WHERE f.transaction_id = s.transaction_id
+                           AND f.transaction_date = s.transaction_date AND f.updated_at = s.updated_at)
+              THEN 'current'
+            WHEN EXISTS (SELECT 1 FROM fact_txns f WHERE f.transaction_id = s.transaction_id) THEN 'behind'
+            ELSE 'missing' END AS state,
+       EXISTS (SELECT 1 FROM ({DQ_VALID_ROWS_SQL}) v WHERE v.transaction_id = s.transaction_id) AS staged_valid
+FROM staged_txns s
+"""
+
+LANDING_VS_STAGING_GAP_SQL = f"""
+SELECT l.transaction_id, l.landed_version, s.updated_at AS staged_version
+FROM (SELECT transaction_id, max(updated_at) AS landed_version FROM ({CONFORMED_FEED_SQL})
+      WHERE transaction_id IS NOT NULL AND updated_at IS NOT NULL GROUP BY transaction_id) l
+LEFT JOIN staged_txns s ON s.transaction_id = l.transaction_id
+WHERE s.transaction_id IS NULL OR l.landed_version > s.updated_at
+"""
+
+AMENDMENT_DELTAS_SQL = f"""
+WITH r AS (
+  SELECT transaction_id, amount, raw_status,
+         count(DISTINCT updated_at) OVER (PARTITION BY transaction_id) AS versions,
+         row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at ASC, batch_file DESC,
+                            amount DESC NULLS FIRST, raw_status DESC NULLS FIRST) AS first_rank,
+         row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC, batch_file DESC,
+                            amount DESC NULLS FIRST, raw_status DESC NULLS FIRST) AS last_rank
+  FROM ({CONFORMED_FEED_SQL}) WHERE transaction_id IS NOT NULL AND updated_at IS NOT NULL)
+SELECT f.transaction_id, f.amount AS first_amount, l.amount AS last_amount,
+       CAST(l.amount - f.amount AS DECIMAL(11,2)) AS amount_delta,
+       f.raw_status AS first_status, l.raw_status AS last_status
+FROM r f JOIN r l ON l.transaction_id = f.transaction_id AND l.last_rank = 1
+WHERE f.first_rank = 1 AND f.versions >= 2
+"""
+
+VERSION_HISTORY_SQL = f"""
+SELECT transaction_id, count(*)::BIGINT AS rows, count(DISTINCT updated_at)::BIGINT AS versions,
+       count(DISTINCT batch_file)::BIGINT AS files, min(updated_at) AS first_version,
+       max(updated_at) AS last_version, count(DISTINCT raw_status)::BIGINT AS statuses
+FROM ({CONFORMED_FEED_SQL}) WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+"""
+
+LATE_TRANSACTION_ROWS_SQL = f"""
+SELECT batch_file, raw_transaction_id AS transaction_id, transaction_date,
+       CAST(regexp_extract(batch_file, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS file_date,
+       CAST(CAST(regexp_extract(batch_file, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE)
+            - transaction_date AS INTEGER) AS days_late
+FROM ({CONFORMED_FEED_SQL})
+WHERE transaction_date IS NOT NULL
+  AND CAST(regexp_extract(batch_file, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) - transaction_date > 30
+"""
+
+EXACT_REPEAT_LINES_SQL = f"""
+SELECT batch_file, {_COLS}, malformed_line, count(*)::BIGINT AS copies
+FROM txn_feed GROUP BY ALL HAVING count(*) >= 2
+"""

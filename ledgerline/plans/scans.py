@@ -103,20 +103,33 @@ def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: data rows, malformed rows, header check, and late arrival.
 
     A file arrived late when some file with a greater name has an earlier
-    modification time: a suffix minimum over the file index in name order.
+    modification time.  Names start with their date, so the suffix minimum
+    is taken in two levels: within a month of names (a window per month) and
+    over later months (a window over one row per month, bounded by the calendar).
     """
-    files = table(spark, tables_dir, "landing_files")
+    files = table(spark, tables_dir, "landing_files").withColumn("_month", F.substring("file_name", 1, 26))
     counts = table(spark, tables_dir, "txn_feed").groupBy(F.col("batch_file").alias("file_name")).agg(
         F.count(F.lit(1)).alias("data_rows"), F.count_if(F.col("malformed_line").isNotNull()).alias("malformed_rows")
     )
-    later = Window.orderBy(F.col("file_name").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    flagged = files.withColumn("_later_min", F.min("modified_at").over(later))
+    later_in_month = Window.partitionBy("_month").orderBy(F.col("file_name").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    later_months = Window.orderBy(F.col("_month").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    months = (
+        files.groupBy("_month")
+        .agg(F.min("modified_at").alias("_month_min"))
+        .select("_month", F.min("_month_min").over(later_months).alias("_after_month"))
+    )
+    flagged = files.withColumn("_in_month", F.min("modified_at").over(later_in_month)).join(
+        F.broadcast(months), "_month"
+    )
+    later_min = F.least("_in_month", "_after_month")
     return flagged.join(counts, "file_name", "left").select(
         "file_name",
         F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
         F.coalesce("malformed_rows", F.lit(0)).cast("bigint").alias("malformed_rows"),
         header_ok(F.col("header")).alias("header_ok"),
-        F.coalesce(F.col("_later_min") < F.col("modified_at"), F.lit(False)).alias("arrived_late"),
+        F.coalesce(later_min < F.col("modified_at"), F.lit(False)).alias("arrived_late"),
     )
 
 
