@@ -66,17 +66,12 @@ def gate_classified(classified: DataFrame, malformed_rows: DataFrame) -> DataFra
             F.when(~duplicate & ~any_empty & constraint, F.lit(MSG_CONSTRAINT)),
         )
     )
-    judged = counted.withColumn("_errors", errors)
-    accepted = judged.where(F.size("_errors") == 0).select(
-        "batch_file", *TXN_COLUMNS, F.lit(None).cast("string").alias("error_message")
-    )
-    rejected = judged.where(F.size("_errors") > 0).select(
-        "batch_file", *TXN_COLUMNS, F.explode("_errors").alias("error_message")
-    )
+    # One pass: a row without errors yields itself once with a NULL message.
+    judged = counted.select("batch_file", *TXN_COLUMNS, F.explode_outer(errors).alias("error_message"))
     malformed = malformed_rows.select(
         "batch_file", *TXN_COLUMNS, F.lit(MSG_CONSTRAINT).alias("error_message")
     )
-    return accepted.unionByName(rejected).unionByName(malformed)
+    return judged.unionByName(malformed)
 
 
 def file_outcomes(conformed: DataFrame, staging: DataFrame) -> DataFrame:

@@ -126,12 +126,14 @@ def rule_rows(annotated: DataFrame, message: str) -> DataFrame:
 
 
 def split(annotated: DataFrame) -> DataFrame:
-    """Valid rows (outcome 'valid') and error rows (outcome 'invalid') in one frame."""
-    valid = valid_rows(annotated).select(
-        *TXN_COLUMNS, F.lit(None).cast("string").alias("error_message"), F.lit("valid").alias("outcome")
-    )
-    invalid = error_rows(annotated).withColumn("outcome", F.lit("invalid"))
-    return valid.unionByName(invalid)
+    """Valid rows (outcome 'valid') and error rows (outcome 'invalid') in one frame.
+
+    One pass over the annotated rows: a row without errors yields itself once
+    with a NULL message.
+    """
+    exploded = annotated.select(*TXN_COLUMNS, F.explode_outer("errors").alias("error_message"))
+    outcome = F.when(F.col("error_message").isNull(), F.lit("valid")).otherwise(F.lit("invalid"))
+    return exploded.withColumn("outcome", outcome)
 
 
 def report(annotated: DataFrame) -> DataFrame:
