@@ -42,19 +42,24 @@ def _sorted(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(sf01):
+def duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_sql(spark, sf01, duck, job, sql):
-    got = job(spark, sf01)
+def test_job_matches_sql(spark, tables_dir, duck, job, sql):
+    got = job(spark, tables_dir)
     cur = duck.execute(sql)
     want_cols = [d[0] for d in cur.description]
     want = cur.fetchall()
