@@ -145,10 +145,15 @@ class LoadState:
     def __init__(self):
         self.settled_for = None
 
-    def load(self, wh: Warehouse, catalog: DataFrame, changed: DataFrame, as_of) -> dict:
-        """Load after an ingest: only ``changed`` rows when settled, else all of staging."""
-        fingerprint = quality.catalog_fingerprint(catalog)
-        marks = quality.product_marks(catalog)
+    def load(
+        self, wh: Warehouse, catalog: DataFrame, changed: DataFrame, as_of, prepared: tuple | None = None
+    ) -> dict:
+        """Load after an ingest: only ``changed`` rows when settled, else all of staging.
+
+        ``prepared`` is ``(fingerprint, marks)`` of the catalog when the caller
+        has them already (see ``snapshot_catalog``).
+        """
+        fingerprint, marks = prepared or (quality.catalog_fingerprint(catalog), quality.product_marks(catalog))
         if fingerprint == self.settled_for:
             result = load_annotated(wh, quality.annotate(changed, catalog, marks), as_of)
         else:
@@ -157,6 +162,16 @@ class LoadState:
         return result
 
 
+def snapshot_catalog(catalog: DataFrame) -> tuple[DataFrame, tuple]:
+    """The catalog's known ids as read now, with their fingerprint and broadcast decision.
+
+    A backlog validates every file against this one snapshot, so the catalog
+    is read once per call instead of once per file.
+    """
+    known = quality.known_products(catalog).checkpoint(eager=True)
+    return known, (quality.catalog_fingerprint(known), quality.product_marks(known))
+
+
 def apply_files(
     wh: Warehouse,
     landing: Landing,
@@ -175,17 +190,18 @@ def apply_files(
     """
     done = wh.applied_files()
     state = state or LoadState()
+    todo = [(n, h) for n, h in (names if names is not None else file_names(landing)) if n not in done]
+    if catalog is not None and todo:
+        catalog, prepared = snapshot_catalog(catalog)
     applied = []
-    for name, header in names if names is not None else file_names(landing):
-        if name in done:
-            continue
+    for name, header in todo:
         if header != CANONICAL_HEADER:
             log.warning("skipping %s: header %r", name, header)
             wh.record_run(name, SKIPPED_HEADER)
             continue
         counts, accepted = ingest_rows(wh, landing, name, as_of, header=header)
         if catalog is not None:
-            state.load(wh, catalog, accepted, as_of)
+            state.load(wh, catalog, accepted, as_of, prepared)
         wh.record_run(name, APPLIED, counts)
         applied.append(name)
     return applied
