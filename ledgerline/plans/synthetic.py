@@ -6,6 +6,8 @@ ingestion can pick up.  Draws are seeded hashes, independent of partitioning.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.convert import conform_types
@@ -16,6 +18,7 @@ from ledgerline.session import use_utc, work_folder
 from ledgerline.sources.landing import read_landing_folder, write_batch
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
+log = logging.getLogger(__name__)
 
 
 def sample_n(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
@@ -45,7 +48,8 @@ def change_batch(
     amended = sampling.amend_transactions(staged, n_amend, seed, as_of)
     batch = sampling.union_batches(new, amended)
     folder = work_folder(spark, "change-batch")
-    write_batch(batch, folder, as_of)
+    name = write_batch(batch, folder, as_of)
+    log.info("change batch %s: %d new and %d amended transactions", name, n_new, amended.count())
     return read_landing_folder(spark, folder).rows.select(*TXN_COLUMNS)
 
 
