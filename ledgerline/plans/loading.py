@@ -135,3 +135,23 @@ def empty_input_noop(spark: SparkSession, tables_dir: str, lnd: Landing, as_of=D
         raise TableRewritten(f"tables rewritten by a run with nothing to do: {changed}")
     rows = [(t, before[t][0], after[t][0]) for t in before]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def create_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Register a warehouse in the catalog, run one load through it, and count by SQL.
+
+    The tables get their own namespace prefix so that repeated runs in one
+    session never point an existing name at another folder.  Returns per
+    registered table: its name and row count, read by SQL after the load.
+    """
+    from ledgerline.sources.catalog import refresh_tables, register_tables
+
+    wh = warehouse(spark, tables_dir, "catalog")
+    prefix = "w" + wh.root.rsplit("-", 1)[-1] + "_"
+    names = register_tables(spark, wh, f"{tables_dir.rstrip('/')}/product_catalog.parquet", prefix)
+    runs.load_warehouse(wh, spark.table(names["products"]), as_of)
+    refresh_tables(spark, names)
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in names.values()
+    )
+    return spark.sql(counts)
