@@ -7,7 +7,7 @@ to one task; these helpers count and match NULL keys with an aggregate instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ONE = "__one"
@@ -16,17 +16,16 @@ _ONE = "__one"
 def with_key_count(df: DataFrame, groups: list[str], key: str, out: str) -> DataFrame:
     """Add ``out``: the number of rows sharing ``groups`` and ``key``, NULL keys equal.
 
-    Non-NULL keys are counted with a window (one shuffle on the key).  NULL keys
-    are counted with a partially aggregated ``groupBy`` and joined back on the
-    groups, so a large NULL group never lands in one window partition.
+    Counts are partially aggregated per task before the shuffle, then joined
+    back null-safely.  A key holding a large share of the rows (NULL ids
+    included) is then a skewed join partition, which adaptive execution splits
+    across tasks, instead of one window partition in one task.
     """
-    present = df.where(F.col(key).isNotNull()).withColumn(
-        out, F.count(F.lit(1)).over(Window.partitionBy(*groups, key))
-    )
-    missing = df.where(F.col(key).isNull()).withColumn(_ONE, F.lit(1))
-    counts = missing.groupBy(_ONE, *groups).agg(F.count(F.lit(1)).alias(out))
-    missing = missing.join(counts, [_ONE, *groups]).drop(_ONE)
-    return present.unionByName(missing)
+    cols = [*groups, key]
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(out))
+    counts = counts.select(*[F.col(c).alias(f"__k_{c}") for c in cols], out)
+    cond = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in cols]
+    return df.join(counts, cond, "inner").drop(*[f"__k_{c}" for c in cols])
 
 
 def null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str], nullable: str) -> DataFrame:

@@ -76,11 +76,10 @@ def month_of(date_col) -> F.Column:
 class Warehouse:
     """Staging, fact, quarantine and run-log tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, files_per_partition: int = 2):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.files_per_partition = files_per_partition
         checkpoint_root(spark)
 
     # paths -----------------------------------------------------------------
@@ -129,13 +128,13 @@ class Warehouse:
     def _overwrite_partitions(self, df: DataFrame, column: str, path: str, order: str) -> None:
         """Replace the partitions present in ``df``; others keep their files.
 
-        Rows are spread over ``files_per_partition`` writers per partition by a
-        key hash, so one large month never funnels through a single task, and
+        Rows are rebalanced by partition value: adaptive execution gives a
+        large partition (a busy month) several writers and packs small ones
+        together, so no partition funnels through a single task.  Files are
         sorted so Parquet statistics can skip row groups on ``order``.
         """
-        spread = F.pmod(F.xxhash64("transaction_id"), F.lit(self.files_per_partition))
         (
-            df.repartition(column, spread)
+            df.hint("rebalance", column)
             .sortWithinPartitions(column, order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
