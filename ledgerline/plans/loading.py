@@ -14,6 +14,7 @@ from ledgerline.functions.convert import conform_types
 from ledgerline.operators import gate, quality
 from ledgerline.operators.merge import quarantine_additions
 from ledgerline.plans import runs
+from ledgerline.plans.checks import DQ_ERROR_ROWS_SQL, DQ_VALID_ROWS_SQL
 from ledgerline.plans.inputs import empty_warehouse, landing, table, warehouse
 from ledgerline.schema import QUARANTINE_SCHEMA, TXN_COLUMNS
 from ledgerline.sources.landing import Landing
@@ -155,3 +156,41 @@ def create_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
         f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in names.values()
     )
     return spark.sql(counts)
+
+
+# --- the merges as plain SQL over the input tables ---------------------------
+
+_COLS = "transaction_id, customer_id, product_id, amount, transaction_date, status, updated_at"
+
+# Stored rows that no valid row replaces, plus valid rows that are new or strictly newer.
+FACT_UPSERT_SQL = f"""
+WITH v AS ({DQ_VALID_ROWS_SQL})
+SELECT {_COLS} FROM fact_txns f
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.transaction_id = f.transaction_id
+                    AND v.transaction_date = f.transaction_date AND v.updated_at > f.updated_at)
+UNION ALL
+SELECT {_COLS} FROM v
+WHERE NOT EXISTS (SELECT 1 FROM fact_txns f WHERE f.transaction_id = v.transaction_id
+                    AND f.transaction_date = v.transaction_date AND f.updated_at >= v.updated_at)
+"""
+
+LOAD_WAREHOUSE_SQL = FACT_UPSERT_SQL
+
+# Stored entries unchanged, plus one entry per unseen pair: the earliest payload.
+QUARANTINE_INSERT_IGNORE_SQL = f"""
+WITH e AS ({DQ_ERROR_ROWS_SQL}),
+fresh AS (
+  SELECT * FROM (
+    SELECT e.*, row_number() OVER (
+             PARTITION BY transaction_id, error_message
+             ORDER BY updated_at NULLS FIRST, customer_id NULLS FIRST, product_id NULLS FIRST,
+                      amount NULLS FIRST, transaction_date NULLS FIRST, status NULLS FIRST) AS rn
+    FROM e
+    WHERE NOT EXISTS (SELECT 1 FROM error_store s
+                      WHERE s.transaction_id IS NOT DISTINCT FROM e.transaction_id
+                        AND s.error_message = e.error_message))
+  WHERE rn = 1)
+SELECT {_COLS}, error_message, error_timestamp FROM error_store
+UNION ALL
+SELECT {_COLS}, error_message, TIMESTAMPTZ '{DEFAULT_AS_OF}+00' AS error_timestamp FROM fresh
+"""
