@@ -48,6 +48,9 @@ RUNS_SCHEMA = T.StructType(
 )
 
 
+LAYOUT_SCHEMA = T.StructType([T.StructField("staging_buckets", T.IntegerType())])
+
+
 def _with(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(name, dtype)])
 
@@ -56,13 +59,13 @@ STAGING_STORED = _with(TXN_SCHEMA, STAGING_PARTITION, T.IntegerType())
 FACT_STORED = _with(TXN_SCHEMA, FACT_PARTITION, T.DateType())
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table with a fixed schema; an absent path is an empty table.
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table with a fixed schema; an absent path is an empty table.
 
     Only a missing path counts as empty; any other failure propagates.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in (exc.getCondition() or ""):
             return spark.createDataFrame([], schema)
@@ -77,10 +80,24 @@ class Warehouse:
     """Staging, fact, quarantine and run-log tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        """Open (or start) the warehouse under ``root``.
+
+        The staging bucket count is part of the stored layout: a warehouse that
+        already has one keeps it, whatever ``buckets`` says, because rows of one
+        id must always land in the same bucket.  A new warehouse records
+        ``buckets`` (raise it with the expected staging size).
+        """
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
         checkpoint_root(spark)
+        stored = read_or_empty(spark, self.layout_path, LAYOUT_SCHEMA, "json").first()
+        if stored is None:
+            spark.createDataFrame([(buckets,)], LAYOUT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+                self.layout_path
+            )
+            self.buckets = buckets
+        else:
+            self.buckets = stored["staging_buckets"]
 
     # paths -----------------------------------------------------------------
     @property
@@ -99,6 +116,10 @@ class Warehouse:
     def runs_path(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def layout_path(self) -> str:
+        return f"{self.root}/_layout"
+
     def bucket_of(self, key_col) -> F.Column:
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
 

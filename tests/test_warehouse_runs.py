@@ -128,3 +128,9 @@ def test_load_interrupted_after_quarantine_is_repaired(spark):
     assert rows_of(wh.fact(), "transaction_id") == [("A",)]
     assert rows_of(wh.quarantine(), "transaction_id", "error_message") == [("B", MSG_PRODUCT)]
     assert wh.quarantine().where(F.col("error_id").isNull()).count() == 0
+
+
+def test_bucket_count_is_kept_with_the_tables(spark):
+    root = work_folder(spark, "layout")
+    assert Warehouse(spark, root, buckets=8).buckets == 8
+    assert Warehouse(spark, root, buckets=64).buckets == 8
