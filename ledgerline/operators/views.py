@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 from ledgerline.schema import TXN_COLUMNS
 
 
-def current_rows(fact: DataFrame) -> DataFrame:
+ORDERING = ("updated_at", "transaction_date")
+
+
+def current_rows(fact: DataFrame, columns=TXN_COLUMNS) -> DataFrame:
     """One fact row per transaction_id: latest ``updated_at``, then latest date.
 
     A partially aggregated ``max`` over a struct ordered by version then date;
     fact rows are unique per (id, date), so the struct order decides fully.
+    ``columns`` names the columns the caller needs (transaction_id always
+    comes first); only they and the ordering pair are shuffled, since the
+    optimizer cannot prune fields out of an aggregated struct.
     """
-    payload = F.struct(
-        "updated_at", "transaction_date", "customer_id", "product_id", "amount", "status"
-    )
-    kept = fact.groupBy("transaction_id").agg(F.max(payload).alias("__p"))
-    return kept.select(
-        "transaction_id", *[F.col(f"__p.{c}").alias(c) for c in TXN_COLUMNS if c != "transaction_id"]
-    ).select(*TXN_COLUMNS)
+    wanted = [c for c in TXN_COLUMNS if c in columns and c != "transaction_id"]
+    carried = list(ORDERING) + [c for c in wanted if c not in ORDERING]
+    kept = fact.groupBy("transaction_id").agg(F.max(F.struct(*carried)).alias("__p"))
+    return kept.select("transaction_id", *[F.col(f"__p.{c}").alias(c) for c in wanted])
 
 
 def superseded_rows(fact: DataFrame) -> DataFrame:

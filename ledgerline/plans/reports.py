@@ -22,8 +22,9 @@ def _sum_where(cond) -> F.Column:
     return F.coalesce(F.sum(F.when(cond, F.col("amount"))), F.lit(0)).cast(SUM_TYPE)
 
 
-def _current(spark, tables_dir) -> DataFrame:
-    return current_rows(table(spark, tables_dir, "fact_txns"))
+def _current(spark, tables_dir, columns=TXN_COLUMNS) -> DataFrame:
+    """The current fact view, carrying only ``columns`` through its shuffle."""
+    return current_rows(table(spark, tables_dir, "fact_txns"), columns)
 
 
 # --- transforms ---------------------------------------------------------------
@@ -35,6 +36,10 @@ def monthly_totals(current: DataFrame) -> DataFrame:
     )
 
 
+# Columns of the current view that per-customer totals read.
+CUSTOMER_TOTAL_INPUTS = ("customer_id", "status", "amount")
+
+
 def customer_totals_of(current: DataFrame) -> DataFrame:
     return current.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -65,22 +70,22 @@ def superseded_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_fact_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month of transaction date and status: current transactions and their amount."""
-    return monthly_totals(_current(spark, tables_dir))
+    return monthly_totals(_current(spark, tables_dir, ("transaction_date", "status", "amount")))
 
 
 def customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: current transactions, completed and refunded amounts."""
-    return customer_totals_of(_current(spark, tables_dir))
+    return customer_totals_of(_current(spark, tables_dir, CUSTOMER_TOTAL_INPUTS))
 
 
 def top_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k customers with the largest completed amount."""
-    return top_k(customer_totals_of(_current(spark, tables_dir)), k)
+    return top_k(customer_totals_of(_current(spark, tables_dir, CUSTOMER_TOTAL_INPUTS)), k)
 
 
 def product_sales_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: current transactions, completed amount and the catalog name if known."""
-    sales = _current(spark, tables_dir).groupBy("product_id").agg(
+    sales = _current(spark, tables_dir, ("product_id", "status", "amount")).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         _sum_where(F.col("status") == "completed").alias("completed_amount"),
     )
@@ -92,7 +97,7 @@ def product_sales_named(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refund_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: the share of current transactions that are refunded."""
-    per = _current(spark, tables_dir).groupBy("product_id").agg(
+    per = _current(spark, tables_dir, ("product_id", "status")).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(F.col("status") == "refunded").alias("refunded"),
     )
@@ -101,7 +106,8 @@ def refund_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_latest_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: latest date and version of their current transactions, and how many."""
-    return _current(spark, tables_dir).groupBy("customer_id").agg(
+    current = _current(spark, tables_dir, ("customer_id", "transaction_date", "updated_at"))
+    return current.groupBy("customer_id").agg(
         F.max("transaction_date").alias("last_date"),
         F.max("updated_at").alias("last_version"),
         F.count(F.lit(1)).alias("transactions"),
@@ -113,7 +119,8 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str, rsd: float =
 
     At ``rsd`` 0.01 a 5% error is five standard deviations away.
     """
-    return _current(spark, tables_dir).groupBy(F.trunc("transaction_date", "month").alias("txn_month")).agg(
+    current = _current(spark, tables_dir, ("transaction_date", "customer_id"))
+    return current.groupBy(F.trunc("transaction_date", "month").alias("txn_month")).agg(
         F.approx_count_distinct("customer_id", rsd).alias("customers"),
         F.count(F.lit(1)).alias("transactions"),
     )
