@@ -6,13 +6,13 @@ partitions to rewrite with them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import null_safe_anti
 from ledgerline.schema import TXN_COLUMNS
 
-_TAG = "__incoming"
+_STORED = "__stored_row"
 
 
 def newest_per_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
@@ -20,12 +20,18 @@ def newest_per_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> D
 
     A tie keeps the stored row, so an incoming row replaces a stored one only
     when its version is strictly newer.  Among incoming rows alone the newest
-    wins.  Columns are taken from ``stored``.
+    wins; a tie between them goes to the greatest payload, so the pick is
+    deterministic.  Columns are taken from ``stored``.
+
+    A partially aggregated ``max`` over a struct ordered by version, then
+    origin, then payload: each task sends at most one row per key to the
+    shuffle, so a key holding many rows never lands whole in one task.
     """
     cols = stored.columns
-    both = stored.withColumn(_TAG, F.lit(0)).unionByName(incoming.select(*cols).withColumn(_TAG, F.lit(1)))
-    order = Window.partitionBy(*keys).orderBy(F.col("updated_at").desc_nulls_last(), F.col(_TAG).asc())
-    return both.withColumn("__rn", F.row_number().over(order)).where("__rn = 1").drop("__rn", _TAG)
+    payload = [c for c in cols if c not in keys and c != "updated_at"]
+    both = stored.withColumn(_STORED, F.lit(1)).unionByName(incoming.select(*cols).withColumn(_STORED, F.lit(0)))
+    picked = both.groupBy(*keys).agg(F.max(F.struct("updated_at", _STORED, *payload)).alias("__p"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"__p.{c}").alias(c) for c in cols])
 
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
