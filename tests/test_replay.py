@@ -1,4 +1,5 @@
-"""Rebuilding staging from the landing files equals a plain replay, file by file.
+"""Staging after a rebuild, an ingest or one upsert equals a plain replay, file by file;
+an exported CSV batch reads back as the rows it was written from.
 
 The replay below folds the converted rows of each file, in name order, into a
 dictionary keyed by transaction_id, following the gate's rules: a row enters
@@ -16,16 +17,17 @@ import pytest
 
 from ledgerline.functions.convert import conform_types
 from ledgerline.plans.inputs import table
-from ledgerline.plans.loading import rebuild_staging_from_landing
+from ledgerline.plans.loading import ingest_latest_file, rebuild_staging_from_landing, staging_upsert
+from ledgerline.plans.synthetic import csv_batch_export
 from ledgerline.schema import CANONICAL_HEADER, REQUIRED_COLUMNS, TXN_COLUMNS
 
 
-def _replay(rows, files) -> dict:
+def _replay(rows, files, staged=None) -> dict:
     by_file = defaultdict(list)
     for r in rows:
         if not r["malformed"]:
             by_file[r["batch_file"]].append(r)
-    staged: dict = {}
+    staged = dict(staged or {})
     for name, header in sorted(files):
         if header != CANONICAL_HEADER:
             continue
@@ -56,3 +58,49 @@ def test_rebuild_equals_a_plain_replay(spark, data_dir, folder):
     assert len(rebuilt) == len(got)
     assert got == want
     assert want
+
+
+def _staged(spark, tables_dir) -> dict:
+    return {r["transaction_id"]: r for r in table(spark, tables_dir, "staged_txns").select(*TXN_COLUMNS).collect()}
+
+
+def _by_id(df) -> dict:
+    rows = df.select(*TXN_COLUMNS).collect()
+    out = {r["transaction_id"]: tuple(r) for r in rows}
+    assert len(out) == len(rows)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ingest_of_the_newest_file_equals_one_replayed_file(spark, data_dir, folder):
+    tables_dir = f"{data_dir}/{folder}"
+    files = table(spark, tables_dir, "landing_files").select("file_name", "header").collect()
+    newest = max(tuple(r) for r in files)
+    rows = conform_types(table(spark, tables_dir, "txn_feed").where(f"batch_file = '{newest[0]}'")).collect()
+    if newest[1] != CANONICAL_HEADER:
+        with pytest.raises(ValueError):
+            ingest_latest_file(spark, tables_dir).collect()
+        return
+    want = _replay(rows, [newest], _staged(spark, tables_dir))
+    assert _by_id(ingest_latest_file(spark, tables_dir)) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staging_upsert_equals_one_replayed_batch(spark, data_dir, folder):
+    tables_dir = f"{data_dir}/{folder}"
+    feed = table(spark, tables_dir, "txn_feed")
+    name = max(r[0] for r in feed.select("batch_file").distinct().collect())
+    rows = conform_types(feed.where(f"batch_file = '{name}'")).collect()
+    want = _replay(rows, [(name, CANONICAL_HEADER)], _staged(spark, tables_dir))
+    assert _by_id(staging_upsert(spark, tables_dir)) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_csv_export_reads_back_without_loss(spark, data_dir, folder):
+    tables_dir = f"{data_dir}/{folder}"
+    exported = csv_batch_export(spark, tables_dir)
+    assert exported.select("batch_file").distinct().count() == 1
+    staged = table(spark, tables_dir, "staged_txns").select(*TXN_COLUMNS)
+    assert sorted(map(tuple, exported.select(*TXN_COLUMNS).collect()), key=repr) == sorted(
+        map(tuple, staged.collect()), key=repr
+    )
