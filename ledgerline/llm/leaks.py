@@ -104,13 +104,18 @@ class Benchmark:
         """``(text index, item_id, first word, words, edits)``: the best window for each text and item."""
         words = split_words(texts, lower=True, alphanumeric=True)
         found_in = self.pairs[self._slot(_pairs(words.hashes))]
+        some = np.flatnonzero(found_in)
         hasher = RunHasher(words.hashes)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for n, (ids, sequences, keys, order) in self.lengths.items():
             edits = int(self.max_edits * n)
-            known = np.zeros(len(found_in) + 1, np.int32)
-            np.cumsum((found_in & np.uint64(1 << n % 64)) != 0, out=known[1:])
-            start = np.flatnonzero(known[n - 1 :] - known[: 1 - n] >= n - 1 - 2 * edits)
+            known = some[(found_in[some] & np.uint64(1 << n % 64)) != 0]
+            # Of all runs of enough known pairs that fit into a window: the windows around them.
+            enough = n - 1 - 2 * edits
+            low, high = np.maximum(known[enough - 1 :] - n + 2, 0), known[: max(0, len(known) - enough + 1)]
+            fits = low <= high
+            low, sizes = low[fits], (high - low + 1)[fits]
+            start = np.unique(np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()))
             row = np.searchsorted(words.first, start, side="right") - 1
             inside = start + n <= words.first[row + 1]
             start, row = start[inside], row[inside]
