@@ -5,7 +5,10 @@ into vertical fragments.  The first fragment of a document (its prefix) is the
 smallest that any document similar enough must share an n-gram with, so it
 yields the candidate pairs.  The rest is cut by hash: partial overlaps are
 counted fragment by fragment and summed for each pair, which gives the exact
-similarity without holding two whole documents side by side.
+similarity without holding two whole documents side by side.  Before that, one
+byte for each of many small fragments is compared: every fragment that differs
+holds at least one n-gram that only one of the two documents has, so too many
+of them rule a pair out.
 
 Frequencies for the order come from a table of fixed size that counts n-grams
 by hash over all documents.  Two n-grams may share a counter; that changes
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -50,6 +53,13 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64))
 
 
+def _signature(shingles: np.ndarray, percent: int) -> bytes:
+    """A byte for each small fragment of a set; their number, a power of two, follows the set's size."""
+    bits = max(4, (len(shingles) * (100 - percent) // 40).bit_length())
+    slot = (shingles >> np.uint64(64 - bits)).astype(np.int64)
+    return np.bincount(slot, mix(shingles) & np.uint64(255), 1 << bits).astype(np.int64).astype(np.uint8).tobytes()
+
+
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How often n-grams of each hash slot occur in all documents."""
     parts, size = 16, (1 << SLOT_BITS) // 16
@@ -76,18 +86,18 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(sums)] or [np.zeros(1 << SLOT_BITS, np.int64)])
 
 
-def _document_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Size and identity of every document's n-gram set; the identity of an empty one is null."""
+def _document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Size, identity and signature of every document's n-gram set; an empty one has a null identity."""
 
     def sets(batches):
         for block in blocks(batches):
             each = list(_shingles(block.column("text"), words))
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array([len(s) for s in each], pa.int64()), pa.array([_set_id(s) if len(s) else None for s in each], pa.int64())],
-                ["doc_id", "n_shingles", "set_id"],
+                [block.column("doc_id"), pa.array([len(s) for s in each], pa.int64()), pa.array([_set_id(s) if len(s) else None for s in each], pa.int64()), pa.array([_signature(s, percent) for s in each], pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "signature"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, set_id long")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, set_id long, signature binary")
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -95,13 +105,15 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
 
     def prefixes(batches):
+        seen = set()  # copies met by one task are sent on once
         for block in blocks(batches):
             out = []
             for s in _shingles(block.column("text"), words):
-                if n := len(s):
+                if (n := len(s)) and (set_id := _set_id(s)) not in seen:
+                    seen.add(set_id)
                     rarest = np.argsort(frequencies.value[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)], kind="stable")
                     rarest = rarest[: n - (percent * n + 99) // 100 + 1]
-                    out.append((s[rarest].view(np.int64), np.full(len(rarest), _set_id(s)), np.full(len(rarest), n), np.arange(len(rarest))))
+                    out.append((s[rarest].view(np.int64), np.full(len(rarest), set_id), np.full(len(rarest), n), np.arange(len(rarest))))
             if out:
                 token, set_id, n, at = (np.concatenate(x) for x in zip(*out))
                 yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(set_id), pa.array(n, pa.int32()), pa.array(at, pa.int32())], ["token", "set_id", "n", "at"])
@@ -137,47 +149,69 @@ def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     )
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, na, b, nb) that their signatures do not rule out."""
+
+    def compare(batches):
+        for batch in batches:
+            keep = []
+            for na, nb, *both in zip(*(batch.column(c).to_pylist() for c in ("na", "nb", "x", "y"))):
+                x, y = sorted((np.frombuffer(v, np.uint8) for v in both), key=len)
+                while len(y) > len(x):
+                    y = y[::2] + y[1::2]
+                keep.append((100 + percent) * int((x != y).sum()) <= (100 - percent) * (na + nb))
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "na", "b", "nb"])
+
+    x, y = (classes.select(F.col("set_id").alias(k), F.col("signature").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a").join(y, "b").select("a", "na", "b", "nb", "x", "y").mapInArrow(compare, "a long, na int, b long, nb int")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """``pairs`` with their exact overlaps; only the texts of these pairs are cut into fragments."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    copies = classes.select("set_id", "least").join(wanted, "set_id")
+    texts = docs.select("doc_id", "text").join(copies.withColumnRenamed("least", "doc_id"), "doc_id")
+    return stored(_overlaps(pairs, stored(_fragments(texts, words), "fragments")), "overlaps")
+
+
+def similar_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between n-gram sets that connect all similar ones, directly or through others.
 
-    ``sets`` is the stored result of the sets of ``docs``.
+    ``classes`` has a row for each set: ``set_id``, ``least`` (the smallest id
+    of its documents) and ``signature``.
     """
     linked = f"100 * overlap >= {percent} * (na + nb - overlap)"
-    prefixes = stored(_prefixes(docs, words, percent), "prefixes")
-    groups = (
-        prefixes.groupBy("token")
-        .agg(F.min(F.struct("at", "set_id", "n")).alias("lead"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
-        .where("lo <> hi")
-        .select("token", F.col("lead.set_id").alias("lead"), F.col("lead.n").alias("lead_n"), F.col("lead.at").alias("lead_at"))
+    same = Window.partitionBy("token")
+    shared = _prefixes(docs, words, percent).select(
+        "*",
+        F.min(F.struct("at", "set_id", "n")).over(same).alias("first"),
+        F.min("set_id").over(same).alias("lo"),
+        F.max("set_id").over(same).alias("hi"),
+    ).where("lo <> hi")
+    shared = stored(
+        shared.select("token", "set_id", "n", "at", F.col("first.set_id").alias("lead"), F.col("first.n").alias("lead_n"), F.col("first.at").alias("lead_at")).distinct(),
+        "shared",
     )
-    shared = stored(prefixes.join(groups, "token").distinct(), "shared")
-
-    wanted = shared.select("set_id").distinct()
-    copies = sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(copies, "doc_id")
-    fragments = stored(_fragments(texts, words), "fragments")
 
     # An n-gram at places i and j of two ordered sets leaves at most this many in common.
     close = (
         f"100 * least({{n}}, {{m}}) >= {percent} * greatest({{n}}, {{m}}) and (100 + {percent}) * "
-        f"(1 + least({{i}}, {{j}}) + least({{n}} - {{i}}, {{m}} - {{j}}) - 1) >= {percent} * ({{n}} + {{m}})"
+        f"(least({{i}}, {{j}}) + least({{n}} - {{i}}, {{m}} - {{j}})) >= {percent} * ({{n}} + {{m}})"
     )
     star = shared.where("set_id <> lead").where(close.format(n="n", m="lead_n", i="at", j="lead_at"))
     star = star.select(F.col("lead").alias("a"), F.col("lead_n").alias("na"), F.col("set_id").alias("b"), F.col("n").alias("nb")).distinct()
-    star = stored(_overlaps(star, fragments), "overlaps")
+    star = _verified(stored(_possible(star, classes, percent), "possible"), docs, classes, words)
     links = star.where(linked).select("a", "b")
 
     # What is left: sets of one group that are not connected yet.
     joined = components(links)
     far = star.select(F.col("a").alias("lead"), F.col("b").alias("set_id"), F.expr("na + nb - 2 * overlap").alias("apart"))
     rest = (
-        shared.where("set_id <> lead")
-        .join(far, ["lead", "set_id"], "left")
+        shared.join(far, ["lead", "set_id"], "left")
         .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
+        .select("token", "set_id", "n", "at", "lead", "apart", F.coalesce("component", "set_id").alias("component"))
+        .where("set_id <> lead")
     )
-    open_groups = rest.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("token")
-    rest = stored(rest.join(open_groups, "token").select("token", "set_id", "n", "at", "apart", "component"), "rest")
     x, y = rest.alias("x"), rest.alias("y")
     pairs = x.join(
         y,
@@ -187,8 +221,10 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
             + f" and (100 + {percent}) * abs(coalesce(x.apart - y.apart, 0)) <= (100 - {percent}) * (x.n + y.n)"
         ),
     ).selectExpr("x.set_id as a", "x.n as na", "y.set_id as b", "y.n as nb").distinct()
-    more = _overlaps(pairs, fragments).where(linked).select("a", "b")
-    return stored(links.unionByName(more), "similar")
+    pairs = stored(_possible(pairs, classes, percent), "possible")
+    if not pairs.isEmpty():
+        links = links.unionByName(_verified(pairs, docs, classes, words).where(linked).select("a", "b"))
+    return links
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -203,9 +239,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``doc_id`` connects others but names no component.  Repeated rows give
     repeated results; other columns are ignored.
     """
-    sets = stored(_document_sets(docs, words), "sets")
-    least = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
-    similar = similar_sets(docs, sets, words, percent)
+    sets = stored(_document_sets(docs, words, percent), "sets")
+    classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"), F.any_value("signature").alias("signature"))
+    classes = stored(classes, "classes")
+    least = classes.select("set_id", "least")
+    similar = similar_sets(docs, classes, words, percent)
     a, b = least.toDF("a", "least_a"), least.toDF("b", "least_b")
     links = similar.join(a, "a").join(b, "b").select(F.col("least_a").alias("a"), F.col("least_b").alias("b"))
     joined = components(links).withColumnRenamed("node", "least")
