@@ -73,7 +73,7 @@ def _level(counts: np.ndarray) -> np.ndarray:
 
 
 def _bits(keys: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
-    return mix(keys + np.uint64(level * PROBES + probe + 1) * np.uint64(0xD1342543DE82EF95)) % np.asarray(size, np.uint64)
+    return mix(keys + np.uint64((level * PROBES + probe + 1) * 0xD1342543DE82EF95 % (1 << 64))) % np.asarray(size, np.uint64)
 
 
 def _filter(keys: np.ndarray, counts: np.ndarray, max_bytes: int) -> bytes:

@@ -41,3 +41,15 @@ def batch(buckets: int, columns: dict[str, list[bytes]]) -> pa.RecordBatch:
 def unpack(column: pd.Series, dtype: type) -> np.ndarray:
     """All values of a packed column, row after row."""
     return np.frombuffer(b"".join(column), dtype)
+
+
+def pack_rising(bucket: np.ndarray, buckets: int, values: np.ndarray) -> list[bytes]:
+    """Rising integers, packed so that they shrink when a shuffle compresses them: steps, all low bytes first."""
+    order = np.argsort(bucket, kind="stable")
+    parts = np.split(values[order].astype(np.int64), np.searchsorted(bucket[order], np.arange(1, buckets)))
+    return [np.diff(x, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes() for x in parts]
+
+
+def unpack_rising(packed: bytes) -> np.ndarray:
+    """The integers of one byte string of ``pack_rising``."""
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
