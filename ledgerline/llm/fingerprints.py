@@ -97,9 +97,16 @@ def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) ->
     return dealt.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("_in.copy = 0").drop("_key", "_range", "_in")
 
 
-def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How fingerprints react when the second half of each text is replaced by the next document's beginning."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+def compare_edited(docs: DataFrame) -> DataFrame:
+    """Fingerprints of every text before and after an edit, and how alike they are.
+
+    The edit replaces the second half of a text by as many characters from the
+    beginning of the next document, by descending ``doc_id``; after the last
+    document comes the first.  Null texts count as empty; empty ones are alike.
+    Rows without ``doc_id`` come last, rows that share one follow each other by
+    text.  Other columns are ignored.
+    """
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = with_next(docs.withColumn("own", sketch(F.col("text"))), ["text", "own"])
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
@@ -116,3 +123,8 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("theirs")).alias("near_next"),
     )
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the fingerprint of each document reacts to an edit of its second half."""
+    return compare_edited(table(spark, tables_dir, "documents"))
