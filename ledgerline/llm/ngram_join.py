@@ -17,8 +17,8 @@ which one comes first, never the result.
 Documents with equal n-gram sets are one class and are compared once.  Within
 a group of classes that share a rare n-gram, all are first compared with one
 of them.  Only classes that are still unconnected after that, and that their
-sizes, positions and distances to that one do not rule out, are compared with
-each other.
+sizes, positions, parities and distances to that one do not rule out, are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ from ledgerline.plans.inputs import table
 SLOT_BITS = 20
 #: Fragments in which overlaps are counted.
 FRAGMENTS = 4
+#: 64-bit words of a set's parities.
+PARITY_WORDS = 16
 
 
 def _shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -60,6 +62,17 @@ def _signature(shingles: np.ndarray, percent: int) -> bytes:
     return np.bincount(slot, mix(shingles) & np.uint64(255), 1 << bits).astype(np.int64).astype(np.uint8).tobytes()
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of a fixed number of slots: is the number of n-grams in it odd?
+
+    Every n-gram that only one of two sets has flips one bit, so the sets
+    differ in at least as many n-grams as their parities do in bits.
+    """
+    slots = 64 * PARITY_WORDS
+    odd = np.bincount((mix(shingles) % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How often n-grams of each hash slot occur in all documents."""
     parts, size = 16, (1 << SLOT_BITS) // 16
@@ -87,17 +100,17 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, identity and signature of every document's n-gram set; an empty one has a null identity."""
+    """Size, identity, signature and parities of every document's n-gram set; an empty one has a null identity."""
 
     def sets(batches):
         for block in blocks(batches):
             each = list(_shingles(block.column("text"), words))
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array([len(s) for s in each], pa.int64()), pa.array([_set_id(s) if len(s) else None for s in each], pa.int64()), pa.array([_signature(s, percent) for s in each], pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "signature"],
+                [block.column("doc_id"), pa.array([len(s) for s in each], pa.int64()), pa.array([_set_id(s) if len(s) else None for s in each], pa.int64()), pa.array([_signature(s, percent) for s in each], pa.binary()), pa.array([_parities(s) for s in each], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "signature", "parities"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, set_id long, signature binary")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, set_id long, signature binary, parities array<long>")
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,7 +191,7 @@ def similar_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int)
     """Links ``(a, b)`` between n-gram sets that connect all similar ones, directly or through others.
 
     ``classes`` has a row for each set: ``set_id``, ``least`` (the smallest id
-    of its documents) and ``signature``.
+    of its documents), ``signature`` and ``parities``.
     """
     linked = f"100 * overlap >= {percent} * (na + nb - overlap)"
     same = Window.partitionBy("token")
@@ -211,7 +224,9 @@ def similar_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int)
         .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("token", "set_id", "n", "at", "lead", "apart", F.coalesce("component", "set_id").alias("component"))
         .where("set_id <> lead")
+        .join(classes.select("set_id", "parities"), "set_id")
     )
+    apart = " + ".join(f"bit_count(x.parities[{i}] ^ y.parities[{i}])" for i in range(PARITY_WORDS))
     x, y = rest.alias("x"), rest.alias("y")
     pairs = x.join(
         y,
@@ -219,6 +234,7 @@ def similar_sets(docs: DataFrame, classes: DataFrame, words: int, percent: int)
             "x.token = y.token and x.set_id < y.set_id and x.component <> y.component and "
             + close.format(n="x.n", m="y.n", i="x.at", j="y.at")
             + f" and (100 + {percent}) * abs(coalesce(x.apart - y.apart, 0)) <= (100 - {percent}) * (x.n + y.n)"
+            + f" and (100 + {percent}) * ({apart}) <= (100 - {percent}) * (x.n + y.n)"
         ),
     ).selectExpr("x.set_id as a", "x.n as na", "y.set_id as b", "y.n as nb").distinct()
     pairs = stored(_possible(pairs, classes, percent), "possible")
@@ -240,7 +256,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     repeated results; other columns are ignored.
     """
     sets = stored(_document_sets(docs, words, percent), "sets")
-    classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"), F.any_value("signature").alias("signature"))
+    classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"), F.any_value("signature").alias("signature"), F.any_value("parities").alias("parities"))
     classes = stored(classes, "classes")
     least = classes.select("set_id", "least")
     similar = similar_sets(docs, classes, words, percent)
