@@ -11,6 +11,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,18 +94,12 @@ def failed(column: str) -> Column:
 
 
 def utc_instant(value) -> Column:
-    """A timestamp literal; naive datetimes and zoneless text mean UTC."""
-    import datetime as _dt
-
-    if isinstance(value, _dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=_dt.timezone.utc)
-        text = value.isoformat(sep=" ")
-    else:
-        text = str(value)
-    return version_from_text(F.lit(text))
+    """A timestamp literal from a datetime, a date or ISO text; without a zone they mean UTC.
 
-
-def utc_date(value) -> Column:
-    """A date literal from a date or YYYY-MM-DD text."""
-    return F.lit(str(value)).cast("date")
+    Text in any other form raises ValueError.
+    """
+    if not isinstance(value, datetime):
+        value = datetime.fromisoformat(str(value))
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return version_from_text(F.lit(value.isoformat(sep=" ")))

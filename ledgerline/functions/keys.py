@@ -49,15 +49,3 @@ def null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str], nullable:
             "left_anti",
         ).drop(_ONE)
     return present.unionByName(missing)
-
-
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` as is.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for small
-    dimensions and bounded for large ones; beyond the bound the join stays a
-    shuffle join, where adaptive execution handles skew.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -30,18 +30,6 @@ class GateRejected(ValueError):
     """Raised in strict mode when any row of a batch fails the gate."""
 
 
-def entering_rows(conformed: DataFrame, staging: DataFrame) -> DataFrame:
-    """Non-malformed rows that reach the gate, with their change label.
-
-    A row enters when the incremental filter keeps it, when its version text is
-    present but does not convert, or when its version is empty and its id is
-    unknown.  A known id with an empty version is dropped.
-    """
-    classified = classify_changes(conformed, staging)
-    enters = (F.col("change") != IGNORE) | failed("updated_at")
-    return classified.where(enters)
-
-
 def gate_rows(conformed: DataFrame, staging: DataFrame) -> DataFrame:
     """Accepted rows (``error_message`` NULL) and one row per failure.
 

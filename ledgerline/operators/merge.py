@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.convert import utc_instant
 from ledgerline.functions.keys import null_safe_anti
 from ledgerline.schema import TXN_COLUMNS
 
@@ -78,5 +79,5 @@ def quarantine_additions(errors: DataFrame, stored: DataFrame, as_of) -> DataFra
         F.xxhash64(F.coalesce("transaction_id", F.lit("\u0000null")), "error_message").alias("error_id"),
         *TXN_COLUMNS,
         "error_message",
-        F.lit(as_of).cast("timestamp").alias("error_timestamp"),
+        utc_instant(as_of).alias("error_timestamp"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.keys import sized_broadcast, with_key_count
+from ledgerline.functions.keys import with_key_count
 from ledgerline.schema import (
     MSG_AMOUNT,
     MSG_DUPLICATE,
@@ -25,9 +25,6 @@ from ledgerline.schema import (
 
 SCHEMA_MISMATCH = "Schema mismatch in staging table"
 
-# The product dimension is broadcast only below this many rows.
-CATALOG_BROADCAST_ROWS = 2_000_000
-
 
 class SchemaMismatch(ValueError):
     """Raised when staging lacks an expected column or has an extra one."""
@@ -58,21 +55,20 @@ def known_products(catalog: DataFrame) -> DataFrame:
     return catalog.select("product_id").where(F.col("product_id").isNotNull()).distinct()
 
 
-def incomplete():
-    """True where any required field is NULL (status and version are not required)."""
-    out = F.lit(False)
+def incomplete(rows: DataFrame):
+    """True where any required field is NULL (status and version are not required).
+
+    A floating-point amount may also be NaN, which counts as missing.
+    """
+    out = F.isnan("amount") if dict(rows.dtypes)["amount"] in ("float", "double") else F.lit(False)
     for c in REQUIRED_COLUMNS:
         out = out | F.col(c).isNull()
     return out
 
 
 def product_marks(catalog: DataFrame) -> DataFrame:
-    """Distinct catalog ids marked ``_known``, broadcast only when the catalog is small enough.
-
-    The size check is one bounded job; callers validating many batches
-    against the same catalog prepare this once.
-    """
-    return sized_broadcast(known_products(catalog).withColumn("_known", F.lit(True)), CATALOG_BROADCAST_ROWS)
+    """Distinct catalog ids marked ``_known``; Spark chooses the join by their size in bytes."""
+    return known_products(catalog).withColumn("_known", F.lit(True))
 
 
 def catalog_fingerprint(catalog: DataFrame) -> tuple:
@@ -88,8 +84,7 @@ def annotate(staging: DataFrame, catalog: DataFrame, marks: DataFrame | None = N
 
     Uniqueness counts copies of each id (NULL ids equal) without sending all
     NULL ids to one task; the product check is a left join to the distinct
-    catalog ids, broadcast when the catalog is small enough (``marks``, from
-    ``product_marks``, saves the size check when given).
+    catalog ids (``marks``, from ``product_marks``, when the caller has them).
     """
     rows = require_schema(staging)
     counted = with_key_count(rows, [], "transaction_id", "_copies")
@@ -98,7 +93,7 @@ def annotate(staging: DataFrame, catalog: DataFrame, marks: DataFrame | None = N
     errors = F.array_compact(
         F.array(
             F.when(F.col("_copies") > 1, F.lit(MSG_DUPLICATE)),
-            F.when(incomplete(), F.lit(MSG_NULL)),
+            F.when(incomplete(rows), F.lit(MSG_NULL)),
             F.when(F.col("amount") <= 0, F.lit(MSG_AMOUNT)),
             F.when(F.col("_known").isNull(), F.lit(MSG_PRODUCT)),
         )

@@ -33,7 +33,7 @@ def current_rows(fact: DataFrame, columns=TXN_COLUMNS) -> DataFrame:
 
 def superseded_rows(fact: DataFrame) -> DataFrame:
     """Fact rows that the current view hides: older rows of a transaction whose date changed."""
-    keep = current_rows(fact).select("transaction_id", F.col("transaction_date").alias("__kept"))
+    keep = current_rows(fact, ("transaction_date",)).select("transaction_id", F.col("transaction_date").alias("__kept"))
     return (
         fact.select(*TXN_COLUMNS)
         .join(keep, "transaction_id")

@@ -77,7 +77,7 @@ def dq_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dq_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows missing any of id, customer, product, amount or date."""
     rows = quality.require_schema(table(spark, tables_dir, "staged_txns"))
-    return rows.where(quality.incomplete()).withColumn("error_message", F.lit(MSG_NULL))
+    return rows.where(quality.incomplete(rows)).withColumn("error_message", F.lit(MSG_NULL))
 
 
 def dq_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,9 @@ def dq_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_referential(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows whose product_id matches no catalog product exactly."""
-    return quality.rule_rows(_annotated(spark, tables_dir), MSG_PRODUCT)
+    rows = quality.require_schema(table(spark, tables_dir, "staged_txns"))
+    known = quality.known_products(table(spark, tables_dir, "product_catalog"))
+    return rows.join(known, "product_id", "left_anti").select(*TXN_COLUMNS, F.lit(MSG_PRODUCT).alias("error_message"))
 
 
 def dq_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

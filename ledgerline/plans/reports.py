@@ -279,10 +279,9 @@ def amendment_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("raw_status"),
     ]
     picked = rows.groupBy("transaction_id").agg(
-        F.count_distinct("updated_at").alias("_versions"),
         F.max(F.struct((-micros).alias("v"), *ties)).alias("_first"),
         F.max(F.struct(micros.alias("v"), *ties)).alias("_last"),
-    ).where("_versions >= 2")
+    ).where("_first.v + _last.v > 0")
     return picked.select(
         "transaction_id",
         F.col("_first.amount").alias("first_amount"),
@@ -310,8 +309,8 @@ def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_date(batch_file) -> F.Column:
-    """The date in a landing file name."""
-    return F.to_date(F.regexp_extract(batch_file, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    """The date in a landing file name; NULL when there is none."""
+    return F.try_to_date(F.regexp_extract(batch_file, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def late_transaction_rows(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:

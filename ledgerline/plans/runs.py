@@ -48,9 +48,19 @@ def check_header(landing: Landing, name: str) -> None:
 
 
 def ingest_rows(
-    wh: Warehouse, landing: Landing, name: str, as_of, strict: bool = False, header: str | None = None
+    wh: Warehouse,
+    landing: Landing,
+    name: str,
+    as_of,
+    strict: bool = False,
+    header: str | None = None,
+    resumes: bool = False,
 ) -> tuple[dict, DataFrame]:
-    """Bring one landing batch into staging; returns its change counts and accepted rows.
+    """Bring one landing batch into staging; returns its change counts and its gated rows.
+
+    The gated rows are cached for the caller, who releases them.  With
+    ``resumes``, counts are stored before staging changes, and a batch that is
+    applied again after a stop keeps those of its first attempt.
 
     Only the change labels depend on staging's current files, so only they are
     checkpointed before the upsert replaces the buckets they were read from.
@@ -64,6 +74,8 @@ def ingest_rows(
     conformed = conform_types(landing.of_file(name))
     classified = classify_changes(conformed, wh.staging()).checkpoint(eager=True)
     counts = {r["change"]: r["n"] for r in classified.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if resumes:
+        counts = wh.first_counts(name, counts)
     # The gate depends only on the checkpointed labels and the batch itself, so a
     # lost cached block recomputes to the same rows even after staging changes.
     gated = gate_classified(classified, conformed.where(F.col("malformed"))).persist()
@@ -72,14 +84,20 @@ def ingest_rows(
         gated.unpersist()
         raise GateRejected(f"{name}: rows fail staging constraints")
     wh.append_quarantine(quarantine_additions(errors, wh.quarantine(), as_of))
-    accepted = gated.where(F.col("error_message").isNull()).select(*TXN_COLUMNS)
-    wh.merge_staging(accepted)
-    return counts, accepted
+    wh.merge_staging(accepted_rows(gated))
+    return counts, gated
+
+
+def accepted_rows(gated: DataFrame) -> DataFrame:
+    """The rows of a gated batch that staging takes."""
+    return gated.where(F.col("error_message").isNull()).select(*TXN_COLUMNS)
 
 
 def ingest_file(wh: Warehouse, landing: Landing, name: str, as_of, strict: bool = False) -> dict:
     """Bring one landing batch into staging; returns its insert / update / ignore counts."""
-    return ingest_rows(wh, landing, name, as_of, strict)[0]
+    counts, gated = ingest_rows(wh, landing, name, as_of, strict)
+    gated.unpersist()
+    return counts
 
 
 def validate(wh: Warehouse, catalog: DataFrame, marks: DataFrame | None = None) -> DataFrame:
@@ -199,9 +217,10 @@ def apply_files(
             log.warning("skipping %s: header %r", name, header)
             wh.record_run(name, SKIPPED_HEADER)
             continue
-        counts, accepted = ingest_rows(wh, landing, name, as_of, header=header)
+        counts, gated = ingest_rows(wh, landing, name, as_of, header=header, resumes=True)
         if catalog is not None:
-            state.load(wh, catalog, accepted, as_of, prepared)
+            state.load(wh, catalog, accepted_rows(gated), as_of, prepared)
+        gated.unpersist()
         wh.record_run(name, APPLIED, counts)
         applied.append(name)
     return applied

@@ -3,6 +3,8 @@ change extraction, and landing-file checks."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +38,17 @@ def staging_changes_since(spark: SparkSession, tables_dir: str, since="2024-07-0
     return table(spark, tables_dir, "staged_txns").where(F.col("updated_at") > utc_instant(since)).select(*TXN_COLUMNS)
 
 
-def _month_store(spark, tables_dir, name) -> Warehouse:
-    """The fact table stored by calendar month in a new folder of the shared work area."""
+def _month_store(spark, tables_dir, name, start_date=None, end_date=None) -> Warehouse:
+    """The fact table stored by calendar month in a new folder of the shared work area.
+
+    With dates, only the months from the first to the last are read and stored.
+    """
     use_utc(spark)
-    return Warehouse(spark, work_folder(spark, name)).adopt(
-        spark.createDataFrame([], TXN_SCHEMA), table(spark, tables_dir, "fact_txns")
-    )
+    fact = table(spark, tables_dir, "fact_txns")
+    if start_date is not None:
+        day = lambda value: F.lit(date.fromisoformat(str(value)))
+        fact = fact.where(F.col("transaction_date").between(F.trunc(day(start_date), "month"), F.last_day(day(end_date))))
+    return Warehouse(spark, work_folder(spark, name)).adopt(spark.createDataFrame([], TXN_SCHEMA), fact)
 
 
 def month_partitioned_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +64,7 @@ def fact_date_range(
     spark: SparkSession, tables_dir: str, start_date="2024-03-01", end_date="2024-05-31"
 ) -> DataFrame:
     """Fact rows dated within [start_date, end_date]; only those months are read."""
-    return _month_store(spark, tables_dir, "fact-range").fact_range(start_date, end_date)
+    return _month_store(spark, tables_dir, "fact-range", start_date, end_date).fact_range(start_date, end_date)
 
 
 def fact_changes_since(
@@ -71,8 +78,8 @@ def fact_changes_since(
     if from_date is None and to_date is None:
         rows = table(spark, tables_dir, "fact_txns").select(*TXN_COLUMNS)
     else:
-        wh = _month_store(spark, tables_dir, "fact-changes")
-        rows = wh.fact_range(from_date or "0001-01-01", to_date or "9999-12-31")
+        dates = from_date or "0001-01-01", to_date or "9999-12-31"
+        rows = _month_store(spark, tables_dir, "fact-changes", *dates).fact_range(*dates)
     return rows.where(F.col("updated_at") > utc_instant(since))
 
 

@@ -24,9 +24,6 @@ REQUIRED_COLUMNS = ["transaction_id", "customer_id", "product_id", "amount", "tr
 # Length limits of the text columns (characters).
 TEXT_LIMITS = {"transaction_id": 50, "customer_id": 50, "product_id": 50, "status": 20}
 
-# Largest amount magnitude a DECIMAL(10,2) column holds.
-MAX_AMOUNT = "99999999.99"
-
 AMOUNT_TYPE = T.DecimalType(10, 2)
 SUM_TYPE = T.DecimalType(20, 2)
 

@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="run-")
             log.warning("spark.checkpoint.dir is unset; using %s", root)
         spark.sparkContext.setCheckpointDir(root)

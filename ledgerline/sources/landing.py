@@ -51,7 +51,7 @@ class Landing:
     rows: DataFrame
 
     def of_file(self, name: str) -> DataFrame:
-        """Rows of one batch; the equality filter reaches the Parquet or CSV scan."""
+        """Rows of one batch; the equality filter reaches a Parquet scan."""
         return self.rows.where(F.col("batch_file") == name)
 
 
@@ -59,17 +59,12 @@ def header_ok(header: F.Column) -> F.Column:
     return header == F.lit(CANONICAL_HEADER)
 
 
-def landing_from_tables(spark: SparkSession, files_path: str, rows_path: str) -> Landing:
-    """Landed batches kept as tables: a file index and the text rows."""
-    return Landing(spark.read.parquet(files_path), spark.read.parquet(rows_path))
-
-
-def _batch_name(path: F.Column) -> F.Column:
+def batch_of_path(path: F.Column) -> F.Column:
     """The batch a physical file belongs to: its own name, or its directory's when
     the directory is itself named like a batch (a batch written as part files)."""
     parent = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
     own = F.regexp_extract(path, r"([^/]+)$", 1)
-    return F.when(parent.startswith(BATCH_PREFIX), parent).otherwise(own)
+    return F.when(parent.startswith(BATCH_PREFIX) & parent.endswith(BATCH_SUFFIX), parent).otherwise(own)
 
 
 def parse_landing_lines(lines: DataFrame) -> Landing:
@@ -90,7 +85,7 @@ def parse_landing_lines(lines: DataFrame) -> Landing:
         "_is_head", F.col("_line") == F.col("_head_line")
     )
     header_text = F.coalesce(F.col(_CORRUPT), F.concat_ws(",", *[F.col(c) for c in TXN_COLUMNS]))
-    batch = _batch_name(F.col("_path"))
+    batch = batch_of_path(F.col("_path"))
     files = (
         marked.where("_is_head")
         .select(batch.alias("file_name"), F.col("_modified"), header_text.alias("header"), "_path")
@@ -181,7 +176,8 @@ def batch_name(as_of) -> F.Column:
 def write_batch(df: DataFrame, folder: str, as_of) -> str:
     """Write transaction rows as one landing batch under ``folder``; returns its name.
 
-    The batch is a directory of headed part files.  Amounts keep two decimals,
+    The batch is a directory of headed part files.  It is written under a name
+    that readers skip and then moved into place whole.  Amounts keep two decimals,
     versions keep microseconds (UTC), and text is written exactly: no trimming,
     quotes doubled.
     """
@@ -203,6 +199,11 @@ def write_batch(df: DataFrame, folder: str, as_of) -> str:
         .option("quote", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(f"{folder.rstrip('/')}/{name}")
+        .csv(f"{folder.rstrip('/')}/_{name}")
     )
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    written, target = path(f"{folder.rstrip('/')}/_{name}"), path(f"{folder.rstrip('/')}/{name}")
+    files = written.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(written, target):
+        raise FileExistsError(f"landing batch {name} cannot be put in place; its rows are in _{name}")
     return name

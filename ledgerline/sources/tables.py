@@ -116,6 +116,10 @@ class Warehouse:
     def runs_path(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def counts_path(self) -> str:
+        return f"{self.root}/counts"
+
     @property
     def layout_path(self) -> str:
         return f"{self.root}/_layout"
@@ -267,6 +271,16 @@ class Warehouse:
         )
         self.spark.createDataFrame([row], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
 
+    def first_counts(self, file_name: str, counts: dict) -> dict:
+        """The change counts stored for a file, or ``counts``, which are then stored."""
+        schema = "file_name string, change string, n bigint"
+        stored = read_or_empty(self.spark, self.counts_path, schema).where(F.col("file_name") == file_name).collect()
+        if stored:
+            return {r["change"]: r["n"] for r in stored if r["change"]}
+        rows = [(file_name, change, n) for change, n in counts.items()] or [(file_name, None, 0)]
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self.counts_path)
+        return counts
+
     def applied_files(self) -> set[str]:
         """Names of landing files already applied or skipped (file names only)."""
         return {r[0] for r in self.runs().select("file_name").distinct().collect()}
