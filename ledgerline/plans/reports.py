@@ -308,6 +308,37 @@ def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the status of each transaction moved from one landed version to the next.
+
+    The file whose name sorts first speaks for a version, and in it the least
+    status.  Repeats of a version are merged before versions are put in order.
+    """
+    rows = conform_types(table(spark, tables_dir, "txn_feed")).where("transaction_id is not null and updated_at is not null")
+    versions = rows.groupBy("transaction_id", F.col("updated_at").alias("to_version")).agg(
+        F.min(F.struct("batch_file", F.col("status").isNull().alias("missing"), "status")).alias("_first")
+    )
+    earlier = Window.partitionBy("transaction_id").orderBy("to_version")
+    return versions.select(
+        "transaction_id",
+        F.lag("to_version").over(earlier).alias("from_version"),
+        "to_version",
+        F.lag("_first.status").over(earlier).alias("from_status"),
+        F.col("_first.status").alias("to_status"),
+    ).where("from_version is not null")
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of a customer's first transaction: how many of them buy again, month by month."""
+    current = _current(spark, tables_dir, ("customer_id", "transaction_date"))
+    months = current.select("customer_id", F.trunc("transaction_date", "month").alias("month")).distinct()
+    active = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    groups = active.groupBy("cohort_month", since).agg(F.count("*").alias("customers"))
+    whole = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return groups.withColumn("cohort_customers", whole)
+
+
 def file_date(batch_file) -> F.Column:
     """The date in a landing file name; NULL when there is none."""
     return F.try_to_date(F.regexp_extract(batch_file, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
@@ -482,3 +513,24 @@ EXACT_REPEAT_LINES_SQL = f"""
 SELECT batch_file, {_COLS}, malformed_line, count(*)::BIGINT AS copies
 FROM txn_feed GROUP BY ALL HAVING count(*) >= 2
 """
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH v AS (
+  SELECT transaction_id, updated_at, status,
+         row_number() OVER (PARTITION BY transaction_id, updated_at ORDER BY batch_file, status NULLS LAST) AS place
+  FROM ({CONFORMED_FEED_SQL}) WHERE transaction_id IS NOT NULL AND updated_at IS NOT NULL),
+p AS (
+  SELECT transaction_id, lag(updated_at) OVER w AS from_version, updated_at AS to_version,
+         lag(status) OVER w AS from_status, status AS to_status
+  FROM v WHERE place = 1 WINDOW w AS (PARTITION BY transaction_id ORDER BY updated_at))
+SELECT * FROM p WHERE from_version IS NOT NULL
+"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH c AS (SELECT customer_id, date_trunc('month', transaction_date)::DATE AS month FROM ({_CURRENT})),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM c GROUP BY customer_id)
+SELECT cohort_month, datediff('month', cohort_month, month)::INTEGER AS months_since,
+       count(DISTINCT customer_id)::BIGINT AS customers,
+       (SELECT count(*) FROM f g WHERE g.cohort_month = f.cohort_month)::BIGINT AS cohort_customers
+FROM c JOIN f USING (customer_id) GROUP BY cohort_month, months_since
+"""
