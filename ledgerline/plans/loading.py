@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.convert import conform_types
 from ledgerline.operators import gate, quality
-from ledgerline.operators.merge import quarantine_additions
+from ledgerline.operators.merge import newer_than_stored, quarantine_additions
+from ledgerline.operators.views import current_rows
 from ledgerline.plans import runs
 from ledgerline.plans.checks import DQ_ERROR_ROWS_SQL, DQ_VALID_ROWS_SQL
 from ledgerline.plans.inputs import empty_warehouse, landing, table, warehouse
-from ledgerline.schema import QUARANTINE_SCHEMA, TXN_COLUMNS
+from ledgerline.plans.reports import monthly_totals
+from ledgerline.schema import QUARANTINE_SCHEMA, SUM_TYPE, TXN_COLUMNS
 from ledgerline.sources.landing import Landing
+from ledgerline.sources.tables import Warehouse
 
 # Instant used as the run time when a caller gives none: after the last landing day.
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -103,6 +106,59 @@ def recover_interrupted_load(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     return wh.tables().where(F.col("table_name") != "staging")
 
 
+def impact_of_run(wh: Warehouse, lnd: Landing, catalog: DataFrame, as_of) -> DataFrame:
+    """Run a day on ``wh``; monthly transactions and amounts per status before and after it."""
+
+    def totals(when: str) -> DataFrame:
+        found = monthly_totals(current_rows(wh.fact(), ("transaction_date", "status", "amount")))
+        both = [
+            (F.col(c) if when == w else F.lit(0)).alias(f"{name}_{w}")
+            for w in ("before", "after")
+            for c, name in (("transactions", "transactions"), ("total_amount", "amount"))
+        ]
+        return found.select("txn_month", "status", *both)
+
+    before = totals("before").checkpoint(eager=True)  # the run replaces the files it was read from
+    runs.daily_run(wh, lnd, catalog, as_of)
+    sums = [
+        F.sum(f"{name}_{w}").cast(kind).alias(f"{name}_{w}")
+        for w in ("before", "after")
+        for name, kind in (("transactions", "bigint"), ("amount", SUM_TYPE))
+    ]
+    return before.unionByName(totals("after")).groupBy("txn_month", "status").agg(*sums)
+
+
+def run_impact_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What a daily run changed in the monthly totals of fact."""
+    wh = warehouse(spark, tables_dir, "impact")
+    return impact_of_run(wh, landing(spark, tables_dir), table(spark, tables_dir, "product_catalog"), as_of)
+
+
+def release_held(wh: Warehouse, catalog: DataFrame, as_of) -> DataFrame:
+    """Load, add the well-formed products that staging uses and ``catalog`` lacks, and load again.
+
+    Returns the fact rows that the second load inserted or replaced.  The
+    larger catalog is written to ``products`` under the warehouse folder.
+    """
+    runs.load_warehouse(wh, catalog, as_of)
+    catalog = catalog.select("product_id", "product_name")
+    used = wh.staging().where(F.col("product_id").rlike("\\AP[0-9]{3,}\\z")).select("product_id").distinct()
+    added = used.join(catalog, "product_id", "left_anti").withColumn("product_name", F.col("product_id"))
+    path = f"{wh.root}/products"
+    catalog.unionByName(added).write.parquet(path)
+    larger = wh.spark.read.parquet(path)
+    keys = ["transaction_id", "transaction_date"]
+    valid = quality.valid_rows(runs.validate(wh, larger))
+    released = newer_than_stored(valid, wh.fact(), keys).select(*keys).checkpoint(eager=True)
+    runs.load_warehouse(wh, larger, as_of)
+    return wh.fact().join(released, keys, "left_semi").select(*TXN_COLUMNS)
+
+
+def release_held_products(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Transactions that reach fact once their missing products are in the catalog."""
+    return release_held(warehouse(spark, tables_dir, "release"), table(spark, tables_dir, "product_catalog"), as_of)
+
+
 class TableRewritten(RuntimeError):
     """Raised when a step that had nothing to do rewrote a table's files."""
 

@@ -344,6 +344,30 @@ def file_date(batch_file) -> F.Column:
     return F.try_to_date(F.regexp_extract(batch_file, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
+def monthly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each month's transactions at the end of every landing month.
+
+    A transaction counts with the newest version landed so far.  Only changes
+    of that version are carried on: the new row adds to its month and the old
+    one is taken off, so no transaction is repeated for every later month.
+    """
+    rows = conform_types(table(spark, tables_dir, "txn_feed")).dropna(subset=list(TXN_COLUMNS))
+    rows = rows.withColumn("landed", F.trunc(file_date(F.col("batch_file")), "month")).where("landed is not null")
+    newest_first = F.struct((-F.unix_micros("updated_at")).alias("v"), "batch_file", "amount", "transaction_date", "status")
+    so_far = Window.partitionBy("transaction_id").orderBy("landed")
+    known = rows.groupBy("transaction_id", "landed").agg(F.min(newest_first).alias("row"))
+    known = known.withColumn("now", F.min("row").over(so_far)).withColumn("was", F.lag("now").over(so_far))
+    moves = known.select("landed", F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("was").alias("row")))).alias("m"))
+    changes = moves.where("m.row is not null").groupBy("landed", F.trunc("m.row.transaction_date", "month").alias("txn_month")).agg(
+        F.sum("m.sign").alias("n"),
+        F.sum(F.when(F.col("m.row.status") == "completed", F.col("m.row.amount") * F.col("m.sign")).otherwise(0)).alias("amount"),
+    )
+    # One row for each calendar month, so this side is small at any size of the feed.
+    months = F.broadcast(changes.select(F.col("landed").alias("known_month")).distinct())
+    totals = changes.join(months, F.col("landed") <= F.col("known_month")).groupBy("known_month", "txn_month")
+    return totals.agg(F.sum("n").alias("transactions"), F.sum("amount").cast(SUM_TYPE).alias("completed_amount")).where("transactions > 0")
+
+
 def late_transaction_rows(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Landed rows dated more than ``days`` before the day of their file."""
     raw = table(spark, tables_dir, "txn_feed").withColumns(
@@ -534,3 +558,20 @@ SELECT cohort_month, datediff('month', cohort_month, month)::INTEGER AS months_s
        (SELECT count(*) FROM f g WHERE g.cohort_month = f.cohort_month)::BIGINT AS cohort_customers
 FROM c JOIN f USING (customer_id) GROUP BY cohort_month, months_since
 """
+
+MONTHLY_RESTATEMENTS_SQL = f"""
+WITH r AS (
+  SELECT *, date_trunc('month', TRY_CAST(regexp_extract(batch_file, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE))::DATE AS landed
+  FROM ({CONFORMED_FEED_SQL})
+  WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL AND amount IS NOT NULL
+    AND transaction_date IS NOT NULL AND status IS NOT NULL AND updated_at IS NOT NULL),
+k AS (SELECT DISTINCT landed AS known_month FROM r WHERE landed IS NOT NULL),
+p AS (
+  SELECT known_month, transaction_date, status, amount,
+         row_number() OVER (PARTITION BY known_month, transaction_id
+                            ORDER BY updated_at DESC, batch_file, amount, transaction_date, status) AS place
+  FROM k JOIN r ON landed <= known_month)
+SELECT known_month, date_trunc('month', transaction_date)::DATE AS txn_month, count(*)::BIGINT AS transactions,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'completed'), 0) AS DECIMAL(20,2)) AS completed_amount
+FROM p WHERE place = 1 GROUP BY ALL
+"""
