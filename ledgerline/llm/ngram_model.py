@@ -1,18 +1,11 @@
-"""Log-probabilities of texts under an n-gram model kept in a Bloom filter.
-
-The filter holds counts on a logarithmic scale: an n-gram whose count reaches
-level ``q`` is entered once for each level up to ``q``, and a count is read by
-probing level after level until one is missing.  That takes a few bits for
-each n-gram instead of the n-gram and its count, so the model can be sent to
-every worker.  A false hit raises a count by one level at most now and then.
-
-Word pairs that occur once in training are left to the smoothing.  The size of
-the filter follows the number of entries up to ``max_filter_bytes``; beyond
-that, false hits become more frequent but every entry is still made.
-
-For comparison every text also gets its exact probability under single words.
-Words above a fixed share of the corpus are few and counted in a table that
-all workers have; the others meet their counts in buckets by hash.
+"""Log-probabilities of texts under a model of words and word pairs with exact counts.
+
+No worker needs the whole model, so nothing about it depends on how large the
+corpus is.  The corpus is cut into chunks of tokens.  A chunk sends each of its
+distinct words and pairs once, with its count there, to a bucket of the hash
+space; the bucket adds the counts up and answers every chunk that asked.  What
+is sent grows with the text, frequent words weigh no more than others, and
+buckets become more, not larger.
 """
 
 from __future__ import annotations
@@ -24,288 +17,159 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.packed import batch, bucket_of, pack, runs, unpack
+from ledgerline.llm.packed import batch, bucket_of, pack, pack_rising, unpack, unpack_rising
 from ledgerline.llm.storage import stored
-from ledgerline.llm.words import RunHasher, blocks, mix, split_words
+from ledgerline.llm.words import blocks, mix, split_words
 from ledgerline.plans.inputs import table
 
-#: A word with more than this share of the training tokens is a frequent one.
-FREQUENT = 1e-5
-#: Hash functions, and filter bits for each entry.
-PROBES, ENTRY_BITS = 4, 10
-#: Words that a task gathers before it sends them on.
-_GATHER = 2_000_000
+#: Tokens of a chunk, and tokens of the corpus for each bucket at most.
+_CHUNK, _BUCKET = 2_000_000, 16_000_000
+#: Weight of a word's own share against its pair's, in occurrences of the word before it.
+_TRUST = 4.0
 _END = np.uint64(0xA5A5F00DCAFE1234)
-_LOW = np.uint64(0xFFFFFFFF)
 
 
 @dataclass
-class Tokens:
-    """Tokens of a block of texts: the words of each text, then one end token."""
+class Chunk:
+    """Tokens of some texts: the words of each text, then one end token."""
 
-    hashes: np.ndarray
-    row: np.ndarray
-    keys: np.ndarray  # identity of each row: its id and its whole text
-    training: np.ndarray
+    words: np.ndarray  # distinct hashes, rising
+    at: np.ndarray  # place of each token in ``words``
+    lengths: np.ndarray  # tokens of each text
 
     @classmethod
-    def of(cls, block: pa.RecordBatch, in_training: Callable[[int], bool]) -> Tokens:
-        words = split_words(block.column("text"), lower=True)
-        count = np.diff(words.first)
-        hashes = np.insert(words.hashes, words.first[1:], _END)
-        ids = block.column("doc_id").to_pylist()
-        keys = RunHasher(words.hashes)(words.first[:-1], words.first[1:])
-        keys = mix(keys + np.array([(i if i is not None else 1 << 62) % (1 << 64) for i in ids], np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        return cls(hashes, np.repeat(np.arange(len(ids)), count + 1), keys, np.array([i is None or in_training(i) for i in ids], bool))
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of neighbouring tokens of one text, and the index of each second token."""
-        second = np.flatnonzero(self.row[1:] == self.row[:-1]) + 1
-        return mix(self.hashes[second - 1] * np.uint64(5) + self.hashes[second]), second
+    def of(cls, words: bytes, at: bytes, lengths: bytes) -> Chunk:
+        return cls(np.frombuffer(words, np.uint64), np.frombuffer(at, np.uint32), np.frombuffer(lengths, np.int64))
 
+    @property
+    def row(self) -> np.ndarray:
+        """The text of each token."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
-def _level(counts: np.ndarray) -> np.ndarray:
-    """Counts on a logarithmic scale, two levels for each doubling."""
-    return 1 + np.floor(2 * np.log2(counts) + 1e-9).astype(np.int64)
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct hashes of neighbouring tokens of one text, rising; the place of each pair there, and its second token."""
+        row, hashes = self.row, self.words[self.at]
+        second = np.flatnonzero(row[1:] == row[:-1]) + 1
+        return *np.unique(mix(hashes[second - 1] * np.uint64(5) + hashes[second]), return_inverse=True), second
 
 
-def _bits(keys: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
-    return mix(keys + np.uint64((level * PROBES + probe + 1) * 0xD1342543DE82EF95 % (1 << 64))) % np.asarray(size, np.uint64)
-
-
-def _filter(keys: np.ndarray, counts: np.ndarray, max_bytes: int) -> bytes:
-    """One bucket's part of the Bloom filter."""
-    levels = _level(counts)
-    size = 8 * max(8, min(int(levels.sum()) * ENTRY_BITS // 8, max_bytes))
-    bits = np.zeros(size, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        for probe in range(PROBES):
-            bits[_bits(keys[levels >= level], level, probe, size).astype(np.int64)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
-
-
-@dataclass
-class Model:
-    """The filter of all buckets, exact counts of frequent words, and training totals."""
-
-    parts: list[bytes]
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    total: int
-    distinct: int
-
-    def __post_init__(self):
-        self._bytes = np.frombuffer(b"".join(self.parts), np.uint8)
-        sizes = np.array([len(p) for p in self.parts], np.int64)
-        self._start, self._size = 8 * (np.cumsum(sizes) - sizes), 8 * sizes
-
-    def __reduce__(self):
-        return Model, (self.parts, self.frequent, self.frequent_counts, self.total, self.distinct)
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Counts as the filter knows them, from below; 0 for what it does not hold."""
-        bucket = bucket_of(hashes, len(self.parts))
-        keys = mix((hashes & _LOW) | (bucket.astype(np.uint64) << np.uint64(32)))
-        levels, left, level = np.zeros(len(hashes), np.int64), np.flatnonzero(self._size[bucket] > 0), 1
-        while len(left):
-            for probe in range(PROBES):
-                at = self._start[bucket[left]] + _bits(keys[left], level, probe, self._size[bucket[left]]).astype(np.int64)
-                left = left[(self._bytes[at >> 3] >> (at & 7).astype(np.uint8) & 1) == 1]
-            levels[left] = level
-            level += 1
-        return np.where(levels > 0, np.ceil(2 ** ((levels - 1) / 2) - 1e-9), 0)
-
-    def exact(self, tokens: np.ndarray) -> np.ndarray:
-        """Exact counts of frequent words; 0 for others."""
-        if not len(self.frequent):
-            return np.zeros(len(tokens))
-        at = np.minimum(np.searchsorted(self.frequent, tokens), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == tokens, self.frequent_counts[at], 0)
-
-    def score(self, tokens: Tokens, trust: float = 4.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log10 probability of each text; the part of its base score and its known tokens among frequent words.
-
-        The probability of a word after another mixes their pair's share with
-        the word's own; the pair weighs more the better its first word is known.
-        """
-        distinct, back = np.unique(tokens.hashes, return_inverse=True)
-        exact = self.exact(distinct)
-        seen = np.where(exact > 0, exact, self.counts(distinct))[back]
-        p = (seen + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-        pairs, second = tokens.pairs()
-        before = seen[second - 1]
-        together = np.minimum(self.counts(pairs), np.minimum(before, seen[second]))
-        p[second] = (together + trust * p[second]) / (before + trust)
-        n = len(tokens.keys)
-        exact = exact[back]
-        return (
-            np.bincount(tokens.row, np.log10(p), n),
-            np.bincount(tokens.row, np.where(exact > 0, np.log10(exact + 0.5), 0), n),
-            np.bincount(tokens.row, exact > 0, n).astype(np.int64),
-        )
-
-
-def _frequent(docs: DataFrame, in_training: Callable[[int], bool]) -> np.ndarray:
-    """Hashes of at most 2 / FREQUENT words that may hold a large share of the corpus."""
-
-    def common(batches):
-        gathered, size = [], 0
+def _chunks(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFrame:
+    def cut(batches):
+        part, number = TaskContext.get().partitionId() << 32, 0
 
         def send():
-            words, n = np.unique(np.concatenate(gathered), return_counts=True)
-            often = n >= max(2, FREQUENT * size)
-            return pa.RecordBatch.from_arrays([pa.array(np.append(words[often].view(np.int64), 0)), pa.array(np.append(n[often], size))], ["token", "n"])
+            words, at = np.unique(np.concatenate(hashes), return_inverse=True)
+            training = np.array([i is None or in_training(i) for i in ids], bool)
+            values = [part + number, len(at), ids, words.tobytes(), at.astype(np.uint32).tobytes(), np.concatenate(lengths).tobytes(), training.tobytes()]
+            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4]
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], ["chunk", "n_tokens", "ids", "words", "at", "lengths", "training"])
 
+        hashes, lengths, ids, size = [], [], [], 0
         for block in blocks(batches):
-            tokens = Tokens.of(block, in_training)
-            gathered.append(tokens.hashes[tokens.training[tokens.row]])
-            size += len(gathered[-1])
-            if size >= _GATHER:
+            words = split_words(block.column("text"), lower=True)
+            hashes.append(np.insert(words.hashes, words.first[1:], _END))
+            lengths.append(np.diff(words.first).astype(np.int64) + 1)
+            ids += block.column("doc_id").to_pylist()
+            size += len(hashes[-1])
+            if size >= _CHUNK:
                 yield send()
-                gathered, size = [], 0
+                hashes, lengths, ids, size, number = [], [], [], 0, number + 1
         if size:
             yield send()
 
-    counts = stored(docs.select("doc_id", "text").mapInArrow(common, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "common")
-    total = counts.where("token = 0").first()
-    rows = counts.where((F.col("token") != 0) & (F.col("n") >= FREQUENT / 2 * total["n"])).select("token").collect() if total else []
-    return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
-
-
-_COUNTED = "bucket int, total long, distinct long, filter binary, frequent binary, frequent_n binary, keys binary, sums binary, known binary"
-
-
-def _counted(docs: DataFrame, in_training: Callable[[int], bool], frequent: np.ndarray, max_filter_bytes: int) -> DataFrame:
-    """Per bucket of the hash space: totals, its part of the filter, and what its rare words add to each text."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
-    def send(gathered: list) -> pa.RecordBatch:
-        words, row, pairs = (np.concatenate([g[i] for g in gathered]) for i in range(3))
-        training = np.concatenate([g[4] for g in gathered])
-        keys = np.concatenate([g[3] for g in gathered])
-        often = np.isin(words, shared.value)
-        common, n = np.unique(words[often & training[row]], return_counts=True)
-        # One entry for each rare word of a text.
-        order = np.lexsort((words[~often], row[~often]))
-        words, row = words[~often][order], row[~often][order]
-        new = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (row[1:] != row[:-1])))) if len(words) else np.zeros(0, np.int64)
-        times = np.diff(np.append(new, len(words)))
-        words, row = words[new], row[new]
-        bucket = bucket_of(words, buckets)
-        order = np.argsort(bucket, kind="stable")
-        start, length = runs(bucket[order].astype(np.int64) << 32 | row[order])
-        texts = row[order][start]
-        columns = pack(bucket, buckets, {"words": words, "times": times.astype(np.uint32)})
-        columns |= pack(bucket[order][start], buckets, {"texts": keys[texts], "lengths": length.astype(np.uint32), "training": training[texts]})
-        columns |= pack(bucket_of(common, buckets), buckets, {"common": common, "common_n": n})
-        pairs, n = np.unique(pairs, return_counts=True)
-        columns |= pack(bucket_of(pairs, buckets), buckets, {"pairs": (pairs & _LOW).astype(np.uint32), "pairs_n": n.astype(np.uint32)})
-        return batch(buckets, columns)
-
-    def gather(batches):
-        gathered, size, texts = [], 0, 0
-        for block in blocks(batches):
-            tokens = Tokens.of(block, in_training)
-            pairs, second = tokens.pairs()
-            gathered.append((tokens.hashes, tokens.row + texts, pairs[tokens.training[tokens.row[second]]], tokens.keys, tokens.training))
-            size, texts = size + len(tokens.hashes), texts + block.num_rows
-            if size >= _GATHER:
-                yield send(gathered)
-                gathered, size, texts = [], 0, 0
-        if size:
-            yield send(gathered)
+    columns = "chunk long, n_tokens long, ids array<long>, words binary, at binary, lengths binary, training binary"
+    return stored(docs.select("doc_id", "text").mapInArrow(cut, columns), "chunks")
+
+
+def _add_up(hashes: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Counts of all distinct hashes, and the place there of each chunk's hashes."""
+    distinct = np.unique(np.concatenate(hashes))
+    counts = np.zeros(len(distinct), np.int64)
+    places = [np.searchsorted(distinct, h) for h in hashes]
+    for at, n in zip(places, times):
+        counts[at] += n  # a chunk names each hash once
+    return counts, places
+
+
+def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
+    """For each chunk and bucket, the training counts of the chunk's words and pairs; ``total`` and ``distinct`` add up to those of the words."""
+
+    def ask(batches):
+        for b in batches:
+            for r in b.to_pylist():
+                chunk = Chunk.of(r["words"], r["at"], r["lengths"])
+                trained = np.repeat(np.frombuffer(r["training"], bool), chunk.lengths)
+                pairs, pair_at, second = chunk.pairs()
+                columns = {}
+                for name, hashes, at, counts in (("words", chunk.words, chunk.at, trained), ("pairs", pairs, pair_at, trained[second])):
+                    bucket = bucket_of(hashes, buckets)
+                    n = np.bincount(at, counts, len(hashes)).astype(np.uint32)
+                    columns |= {name: pack_rising(bucket, buckets, hashes)} | pack(bucket, buckets, {f"{name}_n": n})
+                asked = batch(buckets, columns)
+                yield asked.append_column("chunk", pa.array(np.full(asked.num_rows, r["chunk"])))
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        bucket = int(group["bucket"].iloc[0])
-        times, length = unpack(group["times"], np.uint32), unpack(group["lengths"], np.uint32)
-        trained = np.repeat(unpack(group["training"], bool), length)
-        words, at = np.unique(unpack(group["words"], np.uint64), return_inverse=True)
-        n = np.bincount(at, times * trained, len(words))
-        start = np.cumsum(length) - length
-        add = lambda x: np.add.reduceat(x, start.astype(np.int64)) if len(start) else np.zeros(0)
-        common, common_at = np.unique(unpack(group["common"], np.uint64), return_inverse=True)
-        common_n = np.bincount(common_at, unpack(group["common_n"], np.int64), len(common))
-        pairs, pairs_at = np.unique(unpack(group["pairs"], np.uint32), return_inverse=True)
-        pairs_n = np.bincount(pairs_at, unpack(group["pairs_n"], np.uint32), len(pairs))
-        entries = np.concatenate([words[n > 0] & _LOW, pairs[pairs_n > 1].astype(np.uint64)])
-        keys = mix(entries | np.uint64(bucket << 32))
-        return pd.DataFrame(
-            {
-                "bucket": [bucket],
-                "total": [int(n.sum() + common_n.sum())],
-                "distinct": [int((n > 0).sum() + len(common))],
-                "filter": [_filter(keys, np.concatenate([n[n > 0], pairs_n[pairs_n > 1]]), max_filter_bytes // buckets)],
-                "frequent": [common.tobytes()],
-                "frequent_n": [common_n.astype(np.int64).tobytes()],
-                "keys": [unpack(group["texts"], np.int64).tobytes()],
-                "sums": [add(np.log10(n + 0.5)[at] * times).tobytes()],
-                "known": [add((n > 0)[at] * times.astype(np.int64)).astype(np.int64).tobytes()],
-            }
-        )
+        out = group[["chunk", "bucket"]].assign(total=0, distinct=0)
+        for name in ("words", "pairs"):
+            counts, places = _add_up([unpack_rising(x).view(np.uint64) for x in group[name]], [np.frombuffer(x, np.uint32) for x in group[f"{name}_n"]])
+            if name == "words":
+                out.iloc[0, 2:] = counts.sum(), (counts > 0).sum()
+            else:
+                counts[counts == 1] = 0
+            out[name] = [counts[at].tobytes() for at in places]
+        return out
 
-    names = ("words", "times", "texts", "lengths", "training", "common", "common_n", "pairs", "pairs_n")
-    rows = docs.select("doc_id", "text").mapInArrow(gather, "bucket int, " + ", ".join(f"{c} binary" for c in names))
-    return stored(rows.groupBy("bucket").applyInPandas(count, _COUNTED), "counted")
+    asked = chunks.select("chunk", "words", "at", "lengths", "training").mapInArrow(ask, "bucket int, words binary, words_n binary, pairs binary, pairs_n binary, chunk long")
+    return stored(asked.groupBy("bucket").applyInPandas(count, "chunk long, bucket int, total long, distinct long, words binary, pairs binary"), "counted")
 
 
-def score_texts(docs: DataFrame, in_training: Callable[[int], bool], max_filter_bytes: int = 256 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFrame:
     """Scores of every row under a model of those rows whose ``doc_id`` is ``in_training``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``;
-    scores are log10 probabilities, ``base_score`` the exact one of single
-    words with half a count added to each known word and to the unknown one.
-    Tokens are runs without blanks, A-Z as a-z, and one end of text, so null
-    and empty texts have one token.  Rows with a null id are used for
-    training.  Repeated rows count as often as they occur and score alike.
+    scores are log10 probabilities, ``base_score`` that of single words with
+    half a count added to each known word and to the unknown one.  For
+    ``score``, the probability of a word after another mixes their pair's
+    share with the word's own; the pair weighs more the better its first word
+    is known.  Tokens are runs without blanks, A-Z as a-z, and one end of
+    text, so null and empty texts have one token.  Rows with a null id are
+    used for training.  Repeated rows count as often as they occur and score
+    alike.
     """
-    frequent = _frequent(docs, in_training)
-    counted = _counted(docs, in_training, frequent, max_filter_bytes)
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts, totals = [b""] * buckets, [0, 0]
-    common, common_n = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for r in counted.select("bucket", "total", "distinct", "filter", "frequent", "frequent_n").toLocalIterator():
-        parts[r["bucket"]] = bytes(r["filter"])
-        totals = [totals[0] + r["total"], totals[1] + r["distinct"]]
-        common.append(np.frombuffer(r["frequent"], np.uint64))
-        common_n.append(np.frombuffer(r["frequent_n"], np.int64))
-    common, common_n = np.concatenate(common), np.concatenate(common_n)
-    order = np.argsort(common)
-    model = docs.sparkSession.sparkContext.broadcast(Model(parts, common[order], common_n[order], *totals))
-
-    def score(batches):
-        for block in blocks(batches):
-            tokens = Tokens.of(block, in_training)
-            found, base, known = model.value.score(tokens)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens.keys.view(np.int64)), block.column("doc_id"), pa.array(np.bincount(tokens.row, minlength=block.num_rows)), pa.array(known), pa.array(base), pa.array(found)],
-                ["key", "doc_id", "n_tokens", "known", "base", "score"],
-            )
-
-    def spread(batches):
-        for b in batches:
-            for keys, sums, known in zip(*(b.column(c).to_pylist() for c in ("keys", "sums", "known"))):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(keys, np.int64)), pa.array(np.frombuffer(sums, np.float64)), pa.array(np.frombuffer(known, np.int64))], ["key", "rare", "rare_known"]
-                )
-
-    scores = stored(docs.select("doc_id", "text").mapInArrow(score, "key long, doc_id long, n_tokens long, known long, base double, score double"), "scores")
-    rare = counted.select("keys", "sums", "known").mapInArrow(spread, "key long, rare double, rare_known long")
-    rare = rare.groupBy("key").agg(F.sum("rare").alias("rare"), F.sum("rare_known").alias("rare_known"))
-    # Repeated rows share a key, and their sums lie together.
-    rare = rare.join(scores.groupBy("key").agg(F.count("*").alias("copies")), "key")
-    norm = float(np.log10(totals[0] + 0.5 * (totals[1] + 1)))
-    return scores.join(rare, "key", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.coalesce(F.expr("rare_known div copies"), F.lit(0))).alias("n_known"),
-        F.lit(totals[0]).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce(F.expr("rare / copies"), F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"),
-        "score",
-    )
+    chunks = _chunks(docs, in_training)
+    tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
+    counted = _counted(chunks, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-tokens // _BUCKET)))
+    total, distinct = (n or 0 for n in counted.agg(F.sum("total"), F.sum("distinct")).first())
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        (r,), counts = texts.to_pylist(), counts.sort_by("bucket")
+        chunk = Chunk.of(r["words"], r["at"], r["lengths"])
+        row, (_, pair_at, second) = chunk.row, chunk.pairs()
+        # Buckets are ranges of hashes, so their answers in order are in the order of the hashes.
+        seen = unpack(counts["words"].to_pylist(), np.int64)[chunk.at]
+        together = unpack(counts["pairs"].to_pylist(), np.int64)[pair_at]
+        alone = (seen + 0.5) / (total + 0.5 * (distinct + 1))
+        p, before = alone.copy(), seen[second - 1]
+        p[second] = (together + _TRUST * alone[second]) / (before + _TRUST)
+        add = lambda x: pa.array(np.bincount(row, x, len(chunk.lengths)))
+        return pa.table(
+            {
+                "doc_id": pa.array(r["ids"], pa.int64()),
+                "n_tokens": pa.array(chunk.lengths),
+                "n_known": add(seen > 0).cast(pa.int64()),
+                "train_tokens": pa.array(np.full(len(chunk.lengths), total, np.int64)),
+                "base_score": add(np.log10(alone)),
+                "score": add(np.log10(p)),
+            }
+        )
+
+    texts = chunks.select("chunk", "ids", "words", "at", "lengths").groupBy("chunk")
+    answers = counted.select("chunk", "bucket", "words", "pairs").groupBy("chunk")
+    return texts.cogroup(answers).applyInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def _in_four_fifths(doc_id: int) -> bool:

@@ -25,6 +25,24 @@ def test_scores(spark):
     assert all(rows[i]["score"] > rows[i]["base_score"] for i in range(1, 100, 5))
 
 
+def plain_scores(texts, training):
+    """Log10 probability of each text by plain counting of words and pairs."""
+    tokens = [[*BLANKS.findall(lower(t)), None] for t in texts]
+    words = Counter(w for i, ws in enumerate(tokens) if training(i) for w in ws)
+    pairs = Counter(p for i, ws in enumerate(tokens) if training(i) for p in zip(ws, ws[1:]))
+    alone = lambda w: (words[w] + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+    after = lambda a, b: (pairs[a, b] + 4 * alone(b)) / (words[a] + 4)
+    return [math.log10(alone(ws[0])) + sum(math.log10(after(*p)) for p in zip(ws, ws[1:])) for ws in tokens]
+
+
+def test_scores_follow_exact_counts(spark):
+    # Each text occurs three times or more, so no pair is a single one.
+    texts = [sentence(i % 30, 200, 400) for i in range(100)] + [sentence(99, 200, 500)]
+    training = lambda i: i < 100
+    rows = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, texts), training).collect()}
+    assert [rows[i] for i in range(101)] == pytest.approx(plain_scores(texts, training), abs=1e-6)
+
+
 def test_odd_rows(spark):
     assert score_texts(odd_documents(spark), lambda i: True).count() == 10
     assert score_texts(no_documents(spark), lambda i: True).count() == 0
