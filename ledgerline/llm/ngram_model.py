@@ -21,13 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.packed import batch, bucket_of, pack, pack_rising, unpack, unpack_rising
+from ledgerline.llm.packed import batch, bucket_of, from_planes, pack, pack_rising, planes, unpack_rising
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import blocks, mix, split_words
 from ledgerline.plans.inputs import table
 
 #: Tokens of a chunk, and tokens of the corpus for each bucket at most.
-_CHUNK, _BUCKET = 2_000_000, 16_000_000
+_CHUNK, _BUCKET = 500_000, 4_000_000
 #: Weight of a word's own share against its pair's, in occurrences of the word before it.
 _TRUST = 4.0
 _END = np.uint64(0xA5A5F00DCAFE1234)
@@ -43,7 +43,7 @@ class Chunk:
 
     @classmethod
     def of(cls, words: bytes, at: bytes, lengths: bytes) -> Chunk:
-        return cls(np.frombuffer(words, np.uint64), np.frombuffer(at, np.uint32), np.frombuffer(lengths, np.int64))
+        return cls(np.frombuffer(words, np.uint64), from_planes(at), np.frombuffer(lengths, np.int64))
 
     @property
     def row(self) -> np.ndarray:
@@ -64,7 +64,7 @@ def _chunks(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFrame:
         def send():
             words, at = np.unique(np.concatenate(hashes), return_inverse=True)
             training = np.array([i is None or in_training(i) for i in ids], bool)
-            values = [part + number, len(at), ids, words.tobytes(), at.astype(np.uint32).tobytes(), np.concatenate(lengths).tobytes(), training.tobytes()]
+            values = [part + number, len(at), ids, words.tobytes(), planes(at), np.concatenate(lengths).tobytes(), training.tobytes()]
             types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], ["chunk", "n_tokens", "ids", "words", "at", "lengths", "training"])
 
@@ -118,9 +118,7 @@ def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
             counts, places = _add_up([unpack_rising(x).view(np.uint64) for x in group[name]], [np.frombuffer(x, np.uint32) for x in group[f"{name}_n"]])
             if name == "words":
                 out.iloc[0, 2:] = counts.sum(), (counts > 0).sum()
-            else:
-                counts[counts == 1] = 0
-            out[name] = [counts[at].tobytes() for at in places]
+            out[name] = [planes(counts[at]) for at in places]
         return out
 
     asked = chunks.select("chunk", "words", "at", "lengths", "training").mapInArrow(ask, "bucket int, words binary, words_n binary, pairs binary, pairs_n binary, chunk long")
@@ -150,8 +148,7 @@ def score_texts(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFram
         chunk = Chunk.of(r["words"], r["at"], r["lengths"])
         row, (_, pair_at, second) = chunk.row, chunk.pairs()
         # Buckets are ranges of hashes, so their answers in order are in the order of the hashes.
-        seen = unpack(counts["words"].to_pylist(), np.int64)[chunk.at]
-        together = unpack(counts["pairs"].to_pylist(), np.int64)[pair_at]
+        seen, together = (np.concatenate([from_planes(x) for x in counts[c].to_pylist()])[at] for c, at in (("words", chunk.at), ("pairs", pair_at)))
         alone = (seen + 0.5) / (total + 0.5 * (distinct + 1))
         p, before = alone.copy(), seen[second - 1]
         p[second] = (together + _TRUST * alone[second]) / (before + _TRUST)

@@ -43,13 +43,23 @@ def unpack(column: pd.Series, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype)
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Integers, all low bytes first, so that small ones shrink when they are compressed."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(packed: bytes) -> np.ndarray:
+    """The integers of one byte string of ``planes``."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def pack_rising(bucket: np.ndarray, buckets: int, values: np.ndarray) -> list[bytes]:
-    """Rising integers, packed so that they shrink when a shuffle compresses them: steps, all low bytes first."""
+    """Rising integers, packed as steps so that they shrink when a shuffle compresses them."""
     order = np.argsort(bucket, kind="stable")
     parts = np.split(values[order].astype(np.int64), np.searchsorted(bucket[order], np.arange(1, buckets)))
-    return [np.diff(x, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes() for x in parts]
+    return [planes(np.diff(x, prepend=0)) for x in parts]
 
 
 def unpack_rising(packed: bytes) -> np.ndarray:
     """The integers of one byte string of ``pack_rising``."""
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+    return np.cumsum(from_planes(packed))

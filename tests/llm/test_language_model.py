@@ -43,6 +43,13 @@ def test_scores_follow_exact_counts(spark):
     assert [rows[i] for i in range(101)] == pytest.approx(plain_scores(texts, training), abs=1e-6)
 
 
+def test_pairs_that_occur_once_count(spark):
+    texts = [sentence(i, 200, 400) for i in range(20)] + [sentence(3, 100, 400)]
+    training = lambda i: i < 20
+    rows = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, texts), training).collect()}
+    assert [rows[i] for i in range(21)] == pytest.approx(plain_scores(texts, training), abs=1e-6)
+
+
 def test_odd_rows(spark):
     assert score_texts(odd_documents(spark), lambda i: True).count() == 10
     assert score_texts(no_documents(spark), lambda i: True).count() == 0
