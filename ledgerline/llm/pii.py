@@ -109,8 +109,9 @@ def learn_patterns(docs: DataFrame, rounds: int = 3, min_instances: int = 20, mi
 
     graph = docs.select("text").mapInArrow(edges, "pattern string, instance string, kind string")
     graph = graph.groupBy("pattern", "instance").agg(F.max("kind").alias("seed"))
-    often = graph.groupBy("pattern").agg(F.count("*").alias("n"), F.count("seed").alias("seeds")).where(F.col("n") >= min_instances)
-    graph = stored(graph.join(often.where("seeds > 0").select("pattern", "n"), "pattern"), "patterns")
+    often = graph.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= min_instances)
+    # Patterns without a seed stay: a later round reaches them through instances they share.
+    graph = stored(graph.join(often, "pattern"), "patterns")
     kinds = F.explode(F.array(*map(F.lit, KINDS)))
     belief = graph.where("seed is not null").select("instance", F.col("seed").alias("kind"), F.lit(1.0).alias("belief")).distinct()
     for _ in range(rounds):

@@ -21,6 +21,15 @@ def test_contexts_of_known_forms_reveal_unknown_ones(spark):
     assert all(rows[i]["spans"] == "" for i in range(410, 470))
 
 
+def test_contexts_are_reached_through_shared_instances(spark):
+    local = [f"555-{i:04d}" for i in range(32)]
+    texts = [f"my phone is +4930{i:07d} thanks" for i in range(400)] + [f"my phone is {n} ok" for n in local[:30]]
+    # No number of standard form follows these words, and the last two numbers occur nowhere else.
+    texts += [f"desk line is {n} ok" for n in local]
+    rows = {r["doc_id"]: r["spans"] for r in find_personal_data(documents(spark, texts)).collect()}
+    assert all(rows[i] == "phone:13:21" for i in range(430, 462))
+
+
 def test_corpus_stage_masks_and_odd_rows_pass(spark):
     docs = documents(spark, ["write to a@b.example now", None, ""])
     rows = [(r["text"], r["n_chars"]) for r in mask_corpus(spark, docs, "").orderBy("doc_id").collect()]
