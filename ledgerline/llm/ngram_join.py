@@ -275,6 +275,10 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Corpus stage: of every group of near duplicates only the document with the smallest id stays."""
-    kept = near_duplicates(docs).where("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Corpus stage: of every group of near duplicates only the row with the smallest id stays; null ids come last."""
+    # Ids can be null or repeated, so rows get numbers of their own, written down before they are used.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from corpora import BLANKS, documents, lower, no_documents, odd_documents, sentence
+from corpora import BLANKS, SCHEMA, documents, lower, no_documents, odd_documents, sentence
 
 from ledgerline.llm.ngram_join import keep_one_of_each, near_duplicates
 
@@ -37,3 +37,11 @@ def test_odd_rows_and_the_corpus_stage(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {None, 1, 2, 3, 4, 5, 7}
     assert near_duplicates(no_documents(spark)).count() == 0
+
+
+def test_one_row_stays_of_repeated_and_null_ids(spark):
+    a, b, c = (sentence(i, 60) for i in (901, 902, 903))
+    rows = [(5, a), (5, a), (None, b), (None, b), (8, c), (None, c), (7, c + " end")]
+    docs = spark.createDataFrame([(i, t, None, None, None, 1, 2, "x", "y") for i, t in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(5, a), (None, b), (7, c + " end")], key=str)
