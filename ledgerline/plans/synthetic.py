@@ -58,7 +58,5 @@ def csv_batch_export(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     use_utc(spark)
     folder = work_folder(spark, "export")
     write_batch(table(spark, tables_dir, "staged_txns"), folder, as_of)
-    rows = read_landing_folder(spark, folder).rows
+    rows = read_landing_folder(spark, folder, multiline=True).rows
     return conform_types(rows).select("batch_file", *TXN_COLUMNS)
-
-

@@ -19,7 +19,9 @@ empty field is NULL.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,8 @@ from ledgerline.schema import (
     BATCH_SUFFIX,
     BATCH_TIME_FORMAT,
     CANONICAL_HEADER,
+    LANDED_SCHEMA,
+    LANDING_FILES_SCHEMA,
     TXN_COLUMNS,
 )
 
@@ -105,22 +109,65 @@ def parse_landing_lines(lines: DataFrame) -> Landing:
     return Landing(files, rows)
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> Landing:
+def read_landing_folder(spark: SparkSession, folder: str, multiline: bool = False) -> Landing:
     """Read every landing batch under ``folder`` as text, keeping bad lines visible.
 
     Quoted commas and doubled quotes are decoded.  Header handling is done per
     file by ``parse_landing_lines`` so that each file's header can be checked.
+
+    With ``multiline``, quoted fields may hold line breaks, which are kept as
+    they are.  A file is then read by one task, and a quote that is never
+    closed takes the rest of its file into one malformed line.
     """
-    lines = (
+    return parse_landing_lines(with_line_metadata(_csv_lines(spark, folder, multiline)))
+
+
+def _csv_lines(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+    return (
         spark.read.schema(RAW_LINE_SCHEMA)
         .option("header", False)
         .option("escape", '"')
+        .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .option("recursiveFileLookup", True)
         .csv(folder)
     )
-    return parse_landing_lines(with_line_metadata(lines))
+
+
+def list_batches(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and path of every batch under ``folder``, from the file listing alone.
+
+    Nothing is read, so a file without a single byte is listed too.  A folder
+    that does not exist yet has no batches.
+    """
+    try:
+        paths = [unquote(p) for p in _csv_lines(spark, folder).inputFiles()]
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in (exc.getCondition() or ""):
+            return {}
+        raise
+    found = {}
+    for path in paths:
+        parent, _, own = path.rpartition("/")
+        batch = parent.rpartition("/")[2]
+        if batch.startswith(BATCH_PREFIX) and batch.endswith(BATCH_SUFFIX):
+            found[batch] = parent
+        else:
+            found[own] = path
+    return found
+
+
+def newest_landing(spark: SparkSession, folder: str, multiline: bool = False) -> Landing:
+    """The batch under ``folder`` whose name sorts last, whole; no other batch is read.
+
+    A batch without a single byte, like a folder without batches, has neither
+    a header nor rows, so there is nothing to ingest.
+    """
+    found = list_batches(spark, folder)
+    if not found:
+        return Landing(spark.createDataFrame([], LANDING_FILES_SCHEMA), spark.createDataFrame([], LANDED_SCHEMA))
+    return read_landing_folder(spark, found[max(found)], multiline)
 
 
 def with_line_metadata(lines: DataFrame) -> DataFrame:

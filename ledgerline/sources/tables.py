@@ -10,6 +10,7 @@ Layout under one root folder:
   partitioned by ``transaction_month`` (first day of the month).  A merge
   rewrites only the months holding changed rows; other months keep their files.
 - ``quarantine/``: rejected rows, append only.
+- ``products/``: the product catalog, in a warehouse that keeps its own.
 - ``runs/``: one row per applied or skipped landing file, so that a backlog or
   a stream can resume without applying a file twice.
 
@@ -21,6 +22,8 @@ before a partition is replaced, and tables are read afresh afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ from ledgerline.operators.merge import newest_per_key, newer_than_stored
 from ledgerline.session import checkpoint_root
 from ledgerline.schema import (
     FACT_PARTITION,
+    PRODUCT_SCHEMA,
     QUARANTINE_SCHEMA,
     STAGING_PARTITION,
     TXN_COLUMNS,
@@ -112,6 +116,10 @@ class Warehouse:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def products_path(self) -> str:
+        return f"{self.root}/products"
+
     @property
     def runs_path(self) -> str:
         return f"{self.root}/runs"
@@ -146,6 +154,21 @@ class Warehouse:
     def quarantine(self) -> DataFrame:
         return read_or_empty(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
+    def products(self) -> DataFrame:
+        return read_or_empty(self.spark, self.products_path, PRODUCT_SCHEMA)
+
+    def table(self, name: str) -> DataFrame:
+        """A table by the name it has among the input tables, so that reports can read the warehouse."""
+        tables = {
+            "staged_txns": self.staging,
+            "fact_txns": self.fact,
+            "error_store": self.quarantine,
+            "product_catalog": self.products,
+        }
+        if name not in tables:
+            raise KeyError(f"a warehouse has no table {name}, only {', '.join(tables)}")
+        return tables[name]()
+
     def runs(self) -> DataFrame:
         return read_or_empty(self.spark, self.runs_path, RUNS_SCHEMA)
 
@@ -168,9 +191,13 @@ class Warehouse:
         )
 
     def adopt(
-        self, staging: DataFrame, fact: DataFrame | None = None, quarantine: DataFrame | None = None
+        self,
+        staging: DataFrame,
+        fact: DataFrame | None = None,
+        quarantine: DataFrame | None = None,
+        products: DataFrame | None = None,
     ) -> "Warehouse":
-        """Store existing staging, fact and quarantine tables in this layout."""
+        """Store existing staging, fact, quarantine and product tables in this layout."""
         self._overwrite_partitions(
             staging.select(*TXN_COLUMNS).withColumn(STAGING_PARTITION, self.bucket_of("transaction_id")),
             STAGING_PARTITION,
@@ -186,6 +213,8 @@ class Warehouse:
             )
         if quarantine is not None:
             quarantine.select(*QUARANTINE_SCHEMA.fieldNames()).write.mode("append").parquet(self.quarantine_path)
+        if products is not None:
+            products.select(*PRODUCT_SCHEMA.fieldNames()).write.parquet(self.products_path)
         return self
 
     def fact_range(self, start, end) -> DataFrame:
@@ -242,6 +271,37 @@ class Warehouse:
         self._overwrite_partitions(merged, FACT_PARTITION, self.fact_path, "customer_id")
         return len(months)
 
+    def remove_rows(self, name: str, mark: Callable[[DataFrame], DataFrame], flag: str) -> int:
+        """Remove the rows of staging, fact or quarantine in which ``mark`` sets the column ``flag``.
+
+        Only partitions that lose rows are rewritten (quarantine has none and is
+        rewritten whole).  ``mark`` may not read the table itself, whose files
+        go.  Returns the number of rows removed (0 means no write).
+        """
+        if name == "quarantine":
+            marked = mark(self.quarantine()).checkpoint(eager=True)
+            removed = marked.where(flag).count()
+            if removed:
+                kept = marked.where(~F.col(flag)).select(*QUARANTINE_SCHEMA.fieldNames())
+                kept.write.mode("overwrite").parquet(self.quarantine_path)
+            return removed
+        path, schema, column, order = {
+            "staging": (self.staging_path, STAGING_STORED, STAGING_PARTITION, "transaction_id"),
+            "fact": (self.fact_path, FACT_STORED, FACT_PARTITION, "customer_id"),
+        }[name]
+        stored = read_or_empty(self.spark, path, schema)
+        sizes = mark(stored).groupBy(column).agg(F.count_if(flag).alias("gone"), F.count(F.lit(1)).alias("n"))
+        touched = sizes.where("gone > 0").collect()
+        if rest := [r[column] for r in touched if r["gone"] < r["n"]]:
+            kept = mark(stored.where(F.col(column).isin(rest))).where(~F.col(flag)).select(*schema.fieldNames())
+            self._overwrite_partitions(kept, column, path, order)
+        # An overwrite leaves a partition alone that gets no rows, so an emptied one gets an empty file.
+        nothing = self.spark.createDataFrame([], TXN_SCHEMA).coalesce(1)
+        for r in touched:
+            if r["gone"] == r["n"]:
+                nothing.write.mode("overwrite").parquet(f"{path}/{column}={r[column]}")
+        return sum(r["gone"] for r in touched)
+
     def append_quarantine(self, additions: DataFrame) -> int:
         """Append new quarantine rows; returns how many (0 means no write).
 
