@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import work_folder
+
 _ONE = "__one"
 
 
@@ -28,6 +30,23 @@ def with_key_count(df: DataFrame, groups: list[str], key: str, out: str) -> Data
     return df.join(counts, cond, "inner").drop(*[f"__k_{c}" for c in cols])
 
 
+def mark_repeated(df: DataFrame, groups: list[str], key: str, out: str) -> DataFrame:
+    """Add ``out``: true where other rows share ``groups`` and ``key``, NULL keys equal.
+
+    The repeated keys are written first.  They are few in sound data, and Spark
+    then knows their size: it sends a small table to every task, so that the
+    rows stay where they are, and joins a large one by a shuffle as usual.
+    """
+    cols = [*groups, key]
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    repeated = counts.select(*[F.col(c).alias(f"__k_{c}") for c in cols], F.lit(True).alias(out))
+    path = work_folder(df.sparkSession, "repeated-keys")
+    repeated.write.parquet(path)
+    repeated = df.sparkSession.read.schema(repeated.schema).parquet(path)
+    cond = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in cols]
+    return df.join(repeated, cond, "left").drop(*[f"__k_{c}" for c in cols]).withColumn(out, F.col(out).isNotNull())
+
+
 def null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str], nullable: str) -> DataFrame:
     """Rows of ``left`` whose ``keys`` match no row of ``right``; NULLs in ``nullable`` equal.
 

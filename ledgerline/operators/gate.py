@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.convert import failed, was_empty
-from ledgerline.functions.keys import with_key_count
+from ledgerline.functions.keys import mark_repeated
 from ledgerline.operators.incremental import IGNORE, classify_changes
 from ledgerline.schema import (
     MSG_CONSTRAINT,
@@ -41,11 +41,11 @@ def gate_rows(conformed: DataFrame, staging: DataFrame) -> DataFrame:
 def gate_classified(classified: DataFrame, malformed_rows: DataFrame) -> DataFrame:
     """The gate over rows already labelled by ``classify_changes``, plus malformed lines."""
     entering = classified.where((F.col("change") != IGNORE) | failed("updated_at"))
-    counted = with_key_count(entering, ["batch_file"], "transaction_id", "_copies")
+    counted = mark_repeated(entering, ["batch_file"], "transaction_id", "_repeated")
     any_empty = F.lit(False)
     for c in REQUIRED_COLUMNS:
         any_empty = any_empty | was_empty(c)
-    duplicate = F.col("_copies") > 1
+    duplicate = F.col("_repeated")
     constraint = (F.size("bad_fields") > 0) | F.col("status").isNull() | F.col("updated_at").isNull()
     errors = F.array_compact(
         F.array(

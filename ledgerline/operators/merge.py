@@ -35,6 +35,14 @@ def newest_per_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> D
     return picked.select(*[F.col(c) if c in keys else F.col(f"__p.{c}").alias(c) for c in cols])
 
 
+def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the greatest ``updated_at``, then the greatest payload."""
+    cols = rows.columns
+    payload = [c for c in cols if c not in keys and c != "updated_at"]
+    picked = rows.groupBy(*keys).agg(F.max(F.struct("updated_at", *payload)).alias("__p"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"__p.{c}").alias(c) for c in cols])
+
+
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Incoming rows whose key is absent from ``stored`` or whose version is strictly newer."""
     versions = stored.select(*keys, F.col("updated_at").alias("__stored"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.keys import with_key_count
+from ledgerline.functions.keys import mark_repeated
 from ledgerline.schema import (
     MSG_AMOUNT,
     MSG_DUPLICATE,
@@ -79,20 +79,25 @@ def catalog_fingerprint(catalog: DataFrame) -> tuple:
     return (row[0], str(row[1]))
 
 
-def annotate(staging: DataFrame, catalog: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+def annotate(
+    staging: DataFrame, catalog: DataFrame, marks: DataFrame | None = None, unique: bool = False
+) -> DataFrame:
     """Staged rows with ``errors``: the messages of every rule they fail, in rule order.
 
-    Uniqueness counts copies of each id (NULL ids equal) without sending all
-    NULL ids to one task; the product check is a left join to the distinct
-    catalog ids (``marks``, from ``product_marks``, when the caller has them).
+    Uniqueness joins the rows with the repeated ids alone (NULL ids equal), or
+    is taken for granted with ``unique``; the product check is a left join to the
+    distinct catalog ids (``marks``, from ``product_marks``, when the caller has them).
     """
     rows = require_schema(staging)
-    counted = with_key_count(rows, [], "transaction_id", "_copies")
+    if unique:
+        counted = rows.withColumn("_repeated", F.lit(False))
+    else:
+        counted = mark_repeated(rows, [], "transaction_id", "_repeated")
     products = marks if marks is not None else product_marks(catalog)
     marked = counted.join(products, "product_id", "left")
     errors = F.array_compact(
         F.array(
-            F.when(F.col("_copies") > 1, F.lit(MSG_DUPLICATE)),
+            F.when(F.col("_repeated"), F.lit(MSG_DUPLICATE)),
             F.when(incomplete(rows), F.lit(MSG_NULL)),
             F.when(F.col("amount") <= 0, F.lit(MSG_AMOUNT)),
             F.when(F.col("_known").isNull(), F.lit(MSG_PRODUCT)),

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions.convert import conform_types
 from ledgerline.operators import quality
 from ledgerline.operators.gate import GateRejected, gate_classified
-from ledgerline.operators.incremental import classify_changes
+from ledgerline.operators.incremental import IGNORE, INSERT, UPDATE, classify_changes
 from ledgerline.operators.merge import quarantine_additions
 from ledgerline.schema import CANONICAL_HEADER, TXN_COLUMNS
 from ledgerline.sources.landing import HeaderMismatch, Landing, latest_file
@@ -63,7 +63,8 @@ def ingest_rows(
     applied again after a stop keeps those of its first attempt.
 
     Only the change labels depend on staging's current files, so only they are
-    checkpointed before the upsert replaces the buckets they were read from.
+    checkpointed before the upsert; their counts are observed on the way, and
+    staging is narrowed to the batch's ids where it is read.
     The accepted rows (new or strictly newer, passing the gate, one per id)
     are exactly the staging rows this batch changed.
     """
@@ -72,8 +73,11 @@ def ingest_rows(
     elif header != CANONICAL_HEADER:
         raise HeaderMismatch(f"{name}: header {header!r} is not {CANONICAL_HEADER!r}")
     conformed = conform_types(landing.of_file(name))
-    classified = classify_changes(conformed, wh.staging()).checkpoint(eager=True)
-    counts = {r["change"]: r["n"] for r in classified.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
+    stored = wh.staging().join(conformed.select("transaction_id"), "transaction_id", "left_semi")
+    seen = Observation()
+    labels = [F.count_if(F.col("change") == c).alias(c) for c in (INSERT, UPDATE, IGNORE)]
+    classified = classify_changes(conformed, stored).observe(seen, *labels).checkpoint(eager=True)
+    counts = {change: n for change, n in seen.get.items() if n}
     if resumes:
         counts = wh.first_counts(name, counts)
     # The gate depends only on the checkpointed labels and the batch itself, so a
@@ -84,7 +88,7 @@ def ingest_rows(
         gated.unpersist()
         raise GateRejected(f"{name}: rows fail staging constraints")
     wh.append_quarantine(quarantine_additions(errors, wh.quarantine(), as_of))
-    wh.merge_staging(accepted_rows(gated))
+    wh.merge_staging(accepted_rows(gated), newer=True)
     return counts, gated
 
 
@@ -173,7 +177,7 @@ class LoadState:
         """
         fingerprint, marks = prepared or (quality.catalog_fingerprint(catalog), quality.product_marks(catalog))
         if fingerprint == self.settled_for:
-            result = load_annotated(wh, quality.annotate(changed, catalog, marks), as_of)
+            result = load_annotated(wh, quality.annotate(changed, catalog, marks, unique=True), as_of)
         else:
             result = load_warehouse(wh, catalog, as_of, marks)
         self.settled_for = fingerprint

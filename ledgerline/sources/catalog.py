@@ -10,6 +10,8 @@ Three namespaces and four tables, created only when absent:
 The tables are external: they point at the warehouse's Parquet folders, and
 dropping one leaves its files.  Jobs write the folders directly, so partitions
 are recovered and cached file listings refreshed after each registration.
+Changes to staging are merged first, since the table holds merged rows only;
+after later ingests, call ``Warehouse.compact_staging`` before refreshing.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ def table_names(prefix: str = "") -> dict[str, str]:
 def register_tables(spark: SparkSession, wh: Warehouse, products_path: str | None = None, prefix: str = "") -> dict:
     """Create the namespaces and tables over ``wh`` if absent; returns the table names."""
     names = table_names(prefix)
+    wh.compact_staging()
     for space in ("staging", "public", "quarantine"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{space} LOCATION '{wh.root}/_catalog/{prefix}{space}'")
     spark.sql(

@@ -4,8 +4,11 @@ Layout under one root folder:
 
 - ``staging/``: newest accepted version per ``transaction_id``, partitioned by
   ``key_bucket = pmod(xxhash64(transaction_id), buckets)``.  Partitioning by a
-  function of the merge key means a merge rewrites only the buckets its keys
+  function of the merge key means a rewrite touches only the buckets its keys
   fall in, and a changed date can never strand an old version.
+- ``staging_changes/``: rows that newer landing files brought, not yet merged
+  into ``staging/``.  A file only appends here; readers take the newest version,
+  and once there are many files they are merged into their buckets together.
 - ``fact/``: newest valid version per (transaction_id, transaction_date),
   partitioned by ``transaction_month`` (first day of the month).  A merge
   rewrites only the months holding changed rows; other months keep their files.
@@ -29,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.merge import newest_per_key, newer_than_stored
+from ledgerline.operators.merge import latest_per_key, newest_per_key, newer_than_stored
 from ledgerline.session import checkpoint_root
 from ledgerline.schema import (
     FACT_PARTITION,
@@ -59,6 +62,9 @@ def _with(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(name, dtype)])
 
 
+#: Files of staged changes that readers put up with before they are merged.
+MAX_CHANGE_FILES = 32
+
 STAGING_STORED = _with(TXN_SCHEMA, STAGING_PARTITION, T.IntegerType())
 FACT_STORED = _with(TXN_SCHEMA, FACT_PARTITION, T.DateType())
 
@@ -108,6 +114,10 @@ class Warehouse:
     def staging_path(self) -> str:
         return f"{self.root}/staging"
 
+    @property
+    def changes_path(self) -> str:
+        return f"{self.root}/staging_changes"
+
     @property
     def fact_path(self) -> str:
         return f"{self.root}/fact"
@@ -137,10 +147,22 @@ class Warehouse:
 
     # reads -----------------------------------------------------------------
     def staging(self) -> DataFrame:
-        return read_or_empty(self.spark, self.staging_path, STAGING_STORED).select(*TXN_COLUMNS)
+        """The newest accepted version of every transaction.
+
+        Changes are few against the merged rows, and every one is newer than
+        the row it replaces, so merged rows are only checked against the ids of
+        the changes, not sorted or shuffled with them.
+        """
+        merged = read_or_empty(self.spark, self.staging_path, STAGING_STORED).select(*TXN_COLUMNS)
+        changes = read_or_empty(self.spark, self.changes_path, TXN_SCHEMA)
+        if not changes.inputFiles():
+            return merged
+        newest = latest_per_key(changes, ["transaction_id"])
+        replaced = changes.select("transaction_id")
+        return merged.join(replaced, "transaction_id", "left_anti").select(*TXN_COLUMNS).unionByName(newest)
 
     def staging_buckets(self, buckets: list[int]) -> DataFrame:
-        """Staging rows of some buckets only; the bucket filter prunes partitions."""
+        """Merged staging rows of some buckets only; the bucket filter prunes partitions."""
         stored = read_or_empty(self.spark, self.staging_path, STAGING_STORED)
         return stored.where(F.col(STAGING_PARTITION).isin(buckets)).select(*TXN_COLUMNS)
 
@@ -179,13 +201,16 @@ class Warehouse:
         Rows are rebalanced by partition value: adaptive execution gives a
         large partition (a busy month) several writers and packs small ones
         together, so no partition funnels through a single task.  Files are
-        sorted so Parquet statistics can skip row groups on ``order``.
+        sorted so Parquet statistics can skip row groups on ``order``; a Bloom
+        filter on it skips those that only span a value and do not hold it.
         """
         (
             df.hint("rebalance", column)
             .sortWithinPartitions(column, order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option(f"parquet.bloom.filter.enabled#{order}", "true")
+            .option("parquet.bloom.filter.adaptive.enabled", "true")
             .partitionBy(column)
             .parquet(path)
         )
@@ -232,22 +257,51 @@ class Warehouse:
             & (F.col("transaction_date") <= hi)
         ).select(*TXN_COLUMNS)
 
-    def merge_staging(self, accepted: DataFrame) -> int:
+    def merge_staging(self, accepted: DataFrame, newer: bool = False) -> bool:
         """Upsert accepted rows by transaction_id; strictly newer versions win.
 
-        Returns the number of buckets rewritten (0 means no write).
-        ``accepted`` must not depend on staging's current files: checkpoint it
-        first, because the buckets it reads are replaced by this write.
+        The rows are appended as changes, so no stored file is rewritten until
+        there are ``MAX_CHANGE_FILES`` of them.  ``newer`` says that every row is
+        known to be new or newer than the stored one; otherwise staging is asked.
+        Returns whether anything was written.
         """
-        keyed = accepted.select(*TXN_COLUMNS).withColumn(STAGING_PARTITION, self.bucket_of("transaction_id"))
+        rows = accepted.select(*TXN_COLUMNS)
+        if not newer:
+            rows = newer_than_stored(rows, self.staging(), ["transaction_id"]).select(*TXN_COLUMNS)
+        rows = rows.persist()
+        try:
+            if rows.isEmpty():
+                return False
+            rows.hint("rebalance").write.mode("append").parquet(self.changes_path)
+        finally:
+            rows.unpersist()
+        files = len(read_or_empty(self.spark, self.changes_path, TXN_SCHEMA).inputFiles())
+        if files > MAX_CHANGE_FILES or not read_or_empty(self.spark, self.staging_path, STAGING_STORED).inputFiles():
+            self.compact_staging()
+        return True
+
+    def compact_staging(self) -> int:
+        """Merge the changes into the buckets their ids fall in; returns the number of buckets rewritten.
+
+        A stop between the merge and the end of the changes does no harm: until
+        they are merged again, readers find the same rows in both places.
+        """
+        changes = read_or_empty(self.spark, self.changes_path, TXN_SCHEMA)
+        keyed = changes.withColumn(STAGING_PARTITION, self.bucket_of("transaction_id"))
         touched = [r[0] for r in keyed.select(STAGING_PARTITION).distinct().collect()]
         if not touched:
             return 0
         stored = self.staging_buckets(touched).withColumn(STAGING_PARTITION, self.bucket_of("transaction_id"))
         merged = newest_per_key(stored, keyed, ["transaction_id"])
         self._overwrite_partitions(merged, STAGING_PARTITION, self.staging_path, "transaction_id")
+        self._empty_folder(self.changes_path)
         return len(touched)
 
+    def _empty_folder(self, path: str) -> None:
+        """Put an empty file in the place of a table's, or a partition's, files."""
+        nothing = self.spark.createDataFrame([], TXN_SCHEMA).coalesce(1)
+        nothing.write.mode("overwrite").parquet(path)
+
     def merge_fact(self, valid: DataFrame) -> int:
         """Upsert valid rows on (transaction_id, transaction_date); strictly newer wins.
 
@@ -285,6 +339,8 @@ class Warehouse:
                 kept = marked.where(~F.col(flag)).select(*QUARANTINE_SCHEMA.fieldNames())
                 kept.write.mode("overwrite").parquet(self.quarantine_path)
             return removed
+        if name == "staging":
+            self.compact_staging()
         path, schema, column, order = {
             "staging": (self.staging_path, STAGING_STORED, STAGING_PARTITION, "transaction_id"),
             "fact": (self.fact_path, FACT_STORED, FACT_PARTITION, "customer_id"),
@@ -296,10 +352,9 @@ class Warehouse:
             kept = mark(stored.where(F.col(column).isin(rest))).where(~F.col(flag)).select(*schema.fieldNames())
             self._overwrite_partitions(kept, column, path, order)
         # An overwrite leaves a partition alone that gets no rows, so an emptied one gets an empty file.
-        nothing = self.spark.createDataFrame([], TXN_SCHEMA).coalesce(1)
         for r in touched:
             if r["gone"] == r["n"]:
-                nothing.write.mode("overwrite").parquet(f"{path}/{column}={r[column]}")
+                self._empty_folder(f"{path}/{column}={r[column]}")
         return sum(r["gone"] for r in touched)
 
     def append_quarantine(self, additions: DataFrame) -> int:
