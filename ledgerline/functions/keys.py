@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import work_folder
+from ledgerline.session import written
 
 _ONE = "__one"
 
@@ -40,11 +40,8 @@ def mark_repeated(df: DataFrame, groups: list[str], key: str, out: str) -> DataF
     cols = [*groups, key]
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
     repeated = counts.select(*[F.col(c).alias(f"__k_{c}") for c in cols], F.lit(True).alias(out))
-    path = work_folder(df.sparkSession, "repeated-keys")
-    repeated.write.parquet(path)
-    repeated = df.sparkSession.read.schema(repeated.schema).parquet(path)
     cond = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in cols]
-    return df.join(repeated, cond, "left").drop(*[f"__k_{c}" for c in cols]).withColumn(out, F.col(out).isNotNull())
+    return df.join(written(repeated, "repeated-keys"), cond, "left").drop(*[f"__k_{c}" for c in cols]).withColumn(out, F.col(out).isNotNull())
 
 
 def null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str], nullable: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.convert import failed, was_empty
 from ledgerline.functions.keys import mark_repeated
 from ledgerline.operators.incremental import IGNORE, classify_changes
+from ledgerline.session import written
 from ledgerline.schema import (
     MSG_CONSTRAINT,
     MSG_DUPLICATE,
@@ -34,8 +35,10 @@ def gate_rows(conformed: DataFrame, staging: DataFrame) -> DataFrame:
     """Accepted rows (``error_message`` NULL) and one row per failure.
 
     Output: ``batch_file``, the seven typed columns and ``error_message``.
+    Rows are converted and labelled once, before their ids are counted.
     """
-    return gate_classified(classify_changes(conformed, staging), conformed.where(F.col("malformed")))
+    classified = written(classify_changes(conformed, staging), "labelled")
+    return gate_classified(classified, conformed.where(F.col("malformed")))
 
 
 def gate_classified(classified: DataFrame, malformed_rows: DataFrame) -> DataFrame:
@@ -64,12 +67,12 @@ def gate_classified(classified: DataFrame, malformed_rows: DataFrame) -> DataFra
 
 def file_outcomes(conformed: DataFrame, staging: DataFrame) -> DataFrame:
     """Per file and outcome ('accepted', 'ignored' or an error message): row counts."""
-    gated = gate_rows(conformed, staging).select(
+    classified = written(classify_changes(conformed, staging), "labelled")
+    gated = gate_classified(classified, conformed.where(F.col("malformed"))).select(
         "batch_file", F.coalesce("error_message", F.lit("accepted")).alias("outcome")
     )
     ignored = (
-        classify_changes(conformed, staging)
-        .where((F.col("change") == IGNORE) & ~failed("updated_at"))
+        classified.where((F.col("change") == IGNORE) & ~failed("updated_at"))
         .select("batch_file", F.lit("ignored").alias("outcome"))
     )
     return (
