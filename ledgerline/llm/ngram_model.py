@@ -1,4 +1,4 @@
-"""Log-probabilities of texts under a model of words and word pairs with exact counts.
+"""Log-probabilities of texts under a model of words and word pairs.
 
 No worker needs the whole model, so nothing about it depends on how large the
 corpus is.  The corpus is cut into chunks of tokens.  A chunk sends each of its
@@ -6,6 +6,9 @@ distinct words and pairs once, with its count there, to a bucket of the hash
 space; the bucket adds the counts up and answers every chunk that asked.  What
 is sent grows with the text, frequent words weigh no more than others, and
 buckets become more, not larger.
+
+Counts of words are exact.  Those of pairs, which are far more, go into a
+log-frequency Bloom filter of a fixed number of bits per entry in each bucket.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,44 +89,92 @@ def _chunks(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(cut, columns), "chunks")
 
 
-def _add_up(hashes: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Counts of all distinct hashes, and the place there of each chunk's hashes."""
+class CountFilter:
+    """Counts of hashes, rounded down to a level, in a log-frequency Bloom filter.
+
+    A hash is entered once for each level up to that of its count.  Asking for
+    it goes up the levels until one is missing, so a count is never read as
+    less than its level, and seldom as more.
+    """
+
+    #: Every count up to 8, then steps of a quarter.
+    LEVELS = np.unique(np.concatenate((np.arange(1, 9), 8 * 1.25 ** np.arange(150))).astype(np.int64))
+    BITS, PROBES = 20, 8  # for each entry
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        levels = np.searchsorted(self.LEVELS, counts, "right")
+        self.size = np.uint64(max(64, levels.sum() * self.BITS))
+        self.bits = np.zeros(int(self.size) // 8 + 1, np.uint8)
+        for level in range(levels.max(initial=0)):
+            place, step = self._start(hashes[levels > level], level)
+            for _ in range(self.PROBES):
+                np.bitwise_or.at(self.bits, *self._bit(place))
+                place += step
+
+    def _start(self, hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the probes for a level begin, and how far apart they are."""
+        place = mix(hashes + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+        return place, mix(place) | np.uint64(1)
+
+    def _bit(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = place % self.size
+        return (at >> np.uint64(3)).view(np.int64), np.left_shift(1, (at & np.uint64(7)).view(np.int64)).astype(np.uint8)
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        """The level of each hash's count, 0 where it has none."""
+        found, left = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+        for level, count in enumerate(self.LEVELS):
+            place, step = self._start(hashes[left], level)
+            for _ in range(self.PROBES):
+                at, bit = self._bit(place)
+                hit = (self.bits[at] & bit) > 0
+                left, step, place = left[hit], step[hit], (place + step)[hit]
+            if not len(left):
+                break
+            found[left] = count
+        return found
+
+
+def _add_up(hashes: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct hashes and their counts."""
     distinct = np.unique(np.concatenate(hashes))
     counts = np.zeros(len(distinct), np.int64)
-    places = [np.searchsorted(distinct, h) for h in hashes]
-    for at, n in zip(places, times):
-        counts[at] += n  # a chunk names each hash once
-    return counts, places
+    for h, n in zip(hashes, times):
+        counts[np.searchsorted(distinct, h)] += n  # a chunk names each hash once
+    return distinct, counts
 
 
 def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
-    """For each chunk and bucket, the training counts of the chunk's words and pairs; ``total`` and ``distinct`` add up to those of the words."""
+    """For each chunk and bucket, the training counts of the chunk's words and of its pairs; ``total`` and ``distinct`` add up to those of the words."""
 
     def ask(batches):
         for b in batches:
-            for r in b.to_pylist():
-                chunk = Chunk.of(r["words"], r["at"], r["lengths"])
-                trained = np.repeat(np.frombuffer(r["training"], bool), chunk.lengths)
-                pairs, pair_at, second = chunk.pairs()
-                columns = {}
-                for name, hashes, at, counts in (("words", chunk.words, chunk.at, trained), ("pairs", pairs, pair_at, trained[second])):
-                    bucket = bucket_of(hashes, buckets)
-                    n = np.bincount(at, counts, len(hashes)).astype(np.uint32)
-                    columns |= {name: pack_rising(bucket, buckets, hashes)} | pack(bucket, buckets, {f"{name}_n": n})
-                asked = batch(buckets, columns)
-                yield asked.append_column("chunk", pa.array(np.full(asked.num_rows, r["chunk"])))
+            for i in range(b.num_rows):  # one chunk at a time: their arrays are large
+                value = lambda name: b.column(name)[i].as_buffer()
+                chunk = Chunk.of(value("words"), value("at"), value("lengths"))
+                trained = np.repeat(np.frombuffer(value("training"), bool), chunk.lengths)
+                yield sent(b.column("chunk")[i], False, chunk.words, np.bincount(chunk.at, trained, len(chunk.words)))
+                pairs, at, second = chunk.pairs()
+                yield sent(b.column("chunk")[i], True, pairs, np.bincount(at, trained[second], len(pairs)))
+
+    def sent(chunk, pairs, hashes, times):
+        bucket = bucket_of(hashes, buckets)
+        rows = batch(buckets, {"hashes": pack_rising(bucket, buckets, hashes)} | pack(bucket, buckets, {"times": times.astype(np.uint32)}))
+        return rows.append_column("chunk", pa.array([chunk.as_py()] * rows.num_rows, pa.int64())).append_column("pairs", pa.array([pairs] * rows.num_rows, pa.bool_()))
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        out = group[["chunk", "bucket"]].assign(total=0, distinct=0)
-        for name in ("words", "pairs"):
-            counts, places = _add_up([unpack_rising(x).view(np.uint64) for x in group[name]], [np.frombuffer(x, np.uint32) for x in group[f"{name}_n"]])
-            if name == "words":
-                out.iloc[0, 2:] = counts.sum(), (counts > 0).sum()
-            out[name] = [planes(counts[at]) for at in places]
-        return out
+        out = group[["chunk", "bucket", "pairs"]].assign(total=0, distinct=0)
+        hashes = [unpack_rising(x).view(np.uint64) for x in group["hashes"]]
+        distinct, counts = _add_up(hashes, [np.frombuffer(x, np.uint32) for x in group["times"]])
+        if group["pairs"].iloc[0]:
+            known = CountFilter(distinct[counts > 0], counts[counts > 0])
+            del distinct, counts
+            return out.assign(counts=[planes(known.counts(h)) for h in hashes])
+        out.iloc[0, 3:] = counts.sum(), (counts > 0).sum()
+        return out.assign(counts=[planes(counts[np.searchsorted(distinct, h)]) for h in hashes])
 
-    asked = chunks.select("chunk", "words", "at", "lengths", "training").mapInArrow(ask, "bucket int, words binary, words_n binary, pairs binary, pairs_n binary, chunk long")
-    return stored(asked.groupBy("bucket").applyInPandas(count, "chunk long, bucket int, total long, distinct long, words binary, pairs binary"), "counted")
+    asked = chunks.select("chunk", "words", "at", "lengths", "training").mapInArrow(ask, "bucket int, hashes binary, times binary, chunk long, pairs boolean")
+    return stored(asked.groupBy("bucket", "pairs").applyInPandas(count, "chunk long, bucket int, pairs boolean, total long, distinct long, counts binary"), "counted")
 
 
 def score_texts(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFrame:
@@ -133,7 +185,8 @@ def score_texts(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFram
     half a count added to each known word and to the unknown one.  For
     ``score``, the probability of a word after another mixes their pair's
     share with the word's own; the pair weighs more the better its first word
-    is known.  Tokens are runs without blanks, A-Z as a-z, and one end of
+    is known.  Counts of pairs are exact up to 8 and rounded down by less than a
+    fifth beyond; about one in 5,000 reads a level too high, or as seen when it is not.  Tokens are runs without blanks, A-Z as a-z, and one end of
     text, so null and empty texts have one token.  Rows with a null id are
     used for training.  Repeated rows count as often as they occur and score
     alike.
@@ -148,7 +201,8 @@ def score_texts(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFram
         chunk = Chunk.of(r["words"], r["at"], r["lengths"])
         row, (_, pair_at, second) = chunk.row, chunk.pairs()
         # Buckets are ranges of hashes, so their answers in order are in the order of the hashes.
-        seen, together = (np.concatenate([from_planes(x) for x in counts[c].to_pylist()])[at] for c, at in (("words", chunk.at), ("pairs", pair_at)))
+        answers = [counts.filter(pc.equal(counts["pairs"], pairs))["counts"].to_pylist() for pairs in (False, True)]
+        seen, together = (np.concatenate([np.zeros(0, np.int64), *map(from_planes, x)])[at] for x, at in zip(answers, (chunk.at, pair_at)))
         alone = (seen + 0.5) / (total + 0.5 * (distinct + 1))
         p, before = alone.copy(), seen[second - 1]
         p[second] = (together + _TRUST * alone[second]) / (before + _TRUST)
@@ -165,7 +219,7 @@ def score_texts(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFram
         )
 
     texts = chunks.select("chunk", "ids", "words", "at", "lengths").groupBy("chunk")
-    answers = counted.select("chunk", "bucket", "words", "pairs").groupBy("chunk")
+    answers = counted.select("chunk", "bucket", "pairs", "counts").groupBy("chunk")
     return texts.cogroup(answers).applyInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

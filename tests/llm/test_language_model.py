@@ -3,10 +3,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpora import BLANKS, documents, lower, no_documents, odd_documents, sentence
 
-from ledgerline.llm.ngram_model import score_texts
+from ledgerline.llm.ngram_model import CountFilter, score_texts
 
 
 def test_scores(spark):
@@ -35,19 +36,37 @@ def plain_scores(texts, training):
     return [math.log10(alone(ws[0])) + sum(math.log10(after(*p)) for p in zip(ws, ws[1:])) for ws in tokens]
 
 
+def assert_close(got, want):
+    """Pairs are counted by a filter that seldom reads too much: most texts are exact, none is far off."""
+    off = [abs(a - b) for a, b in zip(got, want, strict=True)]
+    assert max(off) < 1 and sum(x > 1e-6 for x in off) <= 0.1 * len(off)
+
+
+def test_counts_by_levels():
+    r = np.random.default_rng(1)
+    hashes, counts = r.integers(0, 2**63, 200_000, np.uint64), np.concatenate((r.geometric(0.6, 190_000), r.integers(1, 10**6, 10_000)))
+    known = CountFilter(hashes, counts)
+    got = known.counts(hashes)
+    level = CountFilter.LEVELS[np.searchsorted(CountFilter.LEVELS, counts, "right") - 1]
+    assert (got >= level).all() and (got > level).mean() < 0.001
+    assert (level[counts <= 8] == counts[counts <= 8]).all() and (level > 0.8 * counts).all()
+    assert (known.counts(r.integers(0, 2**63, 200_000, np.uint64)) > 0).mean() < 0.001
+    assert not CountFilter(hashes[:0], counts[:0]).counts(hashes).any()
+
+
 def test_scores_follow_exact_counts(spark):
     # Each text occurs three times or more, so no pair is a single one.
     texts = [sentence(i % 30, 200, 400) for i in range(100)] + [sentence(99, 200, 500)]
     training = lambda i: i < 100
     rows = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, texts), training).collect()}
-    assert [rows[i] for i in range(101)] == pytest.approx(plain_scores(texts, training), abs=1e-6)
+    assert_close([rows[i] for i in range(101)], plain_scores(texts, training))
 
 
 def test_pairs_that_occur_once_count(spark):
     texts = [sentence(i, 200, 400) for i in range(20)] + [sentence(3, 100, 400)]
     training = lambda i: i < 20
     rows = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, texts), training).collect()}
-    assert [rows[i] for i in range(21)] == pytest.approx(plain_scores(texts, training), abs=1e-6)
+    assert_close([rows[i] for i in range(21)], plain_scores(texts, training))
 
 
 def test_odd_rows(spark):
