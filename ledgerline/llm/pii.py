@@ -33,7 +33,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
-_BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+\Z")
+_BLANKS = "\x20\x09\x0A\x0B\x0C\x0D"
+#: Characters of an identifier that is found by its context, at least.
+MIN_LENGTH = 6
 _TRIM = ".,;:!?()[]{}<>\"'|"
 
 Span = tuple[int, int, str]
@@ -45,6 +47,11 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def _at_most_255(digits: str) -> bool:
+    digits = digits.lstrip("0")  # however many there are
+    return len(digits) < 4 and int(digits or 0) <= 255
+
+
 def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
@@ -69,21 +76,44 @@ def _emails(text: str) -> list[Span]:
 def standard_spans(text: str) -> list[Span]:
     """Identifiers of standard form as ``(start, end, kind)``, by start and then kind; kinds may overlap."""
     found = _emails(text)
-    found += [(m.start(), m.end(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), m.end(), "ip") for m in _IP.finditer(text) if all(_at_most_255(p) for p in m[0].split("."))]
     found += [(m.start(), m.end(), "card") for m in _CARD.finditer(text) if 12 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     if "+" in text:
         found += [(m.start(), m.end(), "phone") for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-def _instances(text: str):
-    """``(start, end, words before)`` of each token that could be an identifier."""
+def _word_before(text: str, end: int) -> tuple[int, int]:
+    """Start and end of the last word before ``end``."""
+    while end and text[end - 1] in _BLANKS:
+        end -= 1
+    start = end
+    while start and text[start - 1] not in _BLANKS:
+        start -= 1
+    return start, end
+
+
+def _instances(text: str, spans: list[Span]):
+    """``(start, end, words before, findings)`` of each token that could be an identifier.
+
+    The findings are those of ``spans`` that overlap the token.  Tokens and
+    spans both go by their start, so one walk along the two is enough.
+    """
+    near, following = [], 0
     for m in _TOKEN.finditer(text):
         token = m[0]
         start = m.start() + len(token) - len(token.lstrip(_TRIM))
         end = m.end() - len(token) + len(token.rstrip(_TRIM))
-        if end - start >= 6 and (before := _BEFORE.search(text, max(0, m.start() - 80), m.start())):
-            yield start, end, f"{before[1]} {before[2]}".lower()
+        if end - start < MIN_LENGTH:
+            continue
+        second = _word_before(text, m.start())
+        first = _word_before(text, second[0])
+        near = [s for s in near if s[1] > start]
+        while following < len(spans) and spans[following][0] < end:
+            near += [spans[following]] if spans[following][1] > start else []
+            following += 1
+        if first[0] < first[1]:
+            yield start, end, f"{text[slice(*first)]} {text[slice(*second)]}".lower(), near
 
 
 def learn_patterns(docs: DataFrame, rounds: int = 3, min_instances: int = 20, min_score: float = 0.9) -> dict[str, str]:
@@ -99,16 +129,15 @@ def learn_patterns(docs: DataFrame, rounds: int = 3, min_instances: int = 20, mi
             rows = []
             for text in block.column("text").to_pylist():
                 if text:
-                    spans = standard_spans(text)
-                    for start, end, before in _instances(text):
+                    for start, end, before, near in _instances(text, standard_spans(text)):
                         # A longer identifier, such as a phone number with blanks, may go on after the token.
-                        kind = next((k for a, b, k in spans if a <= start and b >= end or a == start and b > end), None)
+                        kind = next((k for a, b, k in near if a <= start and b >= end), None)
                         rows.append((before, text[start:end], kind))
             pattern, instance, kind = zip(*rows) if rows else [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (pattern, instance, kind)], ["pattern", "instance", "kind"])
 
     graph = docs.select("text").mapInArrow(edges, "pattern string, instance string, kind string")
-    graph = graph.groupBy("pattern", "instance").agg(F.max("kind").alias("seed"))
+    graph = stored(graph.groupBy("pattern", "instance").agg(F.max("kind").alias("seed")), "instances")
     often = graph.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= min_instances)
     # Patterns without a seed stay: a later round reaches them through instances they share.
     graph = stored(graph.join(often, "pattern"), "patterns")
@@ -130,8 +159,8 @@ def all_spans(text: str, standard: list[Span], patterns: dict[str, str]) -> list
         return standard
     more = [
         (start, end, patterns[before])
-        for start, end, before in _instances(text)
-        if before in patterns and not any(a < end and start < b for a, b, _ in standard)
+        for start, end, before, near in _instances(text, standard)
+        if before in patterns and not near
     ]
     return sorted(standard + more, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

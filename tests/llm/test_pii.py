@@ -1,8 +1,53 @@
 """Personal data; all addresses and numbers are made up for the test."""
 
+import random
+import re
+import time
+
 from corpora import documents, no_documents, odd_documents
 
-from ledgerline.llm.pii import find_personal_data, mask_corpus, standard_spans
+from ledgerline.llm.pii import KINDS, all_spans, find_personal_data, luhn, mask_corpus, standard_spans
+
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def test_standard_forms_equal_plain_patterns():
+    r = random.Random(4)
+    keep = {
+        "email": lambda t: True,
+        "ip": lambda t: all(int(p) <= 255 for p in t.split(".")),
+        "card": lambda t: 12 <= len(d := re.sub("[^0-9]", "", t)) <= 19 and luhn(d),
+        "phone": lambda t: 9 <= len(re.sub("[^0-9]", "", t)) <= 15,
+    }
+    parts = ["a", "-", ".", "@", "b.c", "+", "1", "00", "255", "256", " ", "4111 1111 1111 1111", "é", "(", "10.0.0.1", "%"]
+    for _ in range(20_000):
+        text = "".join(r.choices(parts, k=r.randrange(1, 25)))
+        want = [(m.start(), m.end(), k) for k in KINDS for m in re.finditer(PLAIN[k], text) if keep[k](m[0])]
+        assert standard_spans(text) == sorted(want, key=lambda s: (s[0], KINDS.index(s[2]))), text
+
+
+def test_any_number_of_zeros():
+    text = "0" * 5000 + "1.1.1.1 and " + "9" * 5000 + ".1.1.1"
+    assert standard_spans(text) == [(0, 5007, "ip")]
+
+
+def test_time_grows_with_the_text():
+    def seconds(n: int) -> float:
+        text, start = "my phone is a.b@c.example, " * n, time.process_time()
+        assert len(all_spans(text, standard_spans(text), {"phone is": "phone"})) == n
+        return time.process_time() - start
+
+    assert min(seconds(20_000) for _ in range(3)) < 6 * min(seconds(5_000) for _ in range(3))
+
+
+def test_context_words_of_any_length():
+    text = f"my {'x' * 500} 555-1234 and call 555-1234"
+    assert all_spans(text, [], {f"my {'x' * 500}": "phone"}) == [(504, 512, "phone")]
 
 
 def test_standard_forms():
