@@ -12,6 +12,10 @@ An edit breaks at most two pairs of neighbouring words, so a window within the
 permitted number of edits still holds all other pairs of the item.  Windows
 with too few pairs from items of their length are passed over; this loses
 nothing.
+
+Inserted and deleted words make a passage longer or shorter than its item, so a
+candidate is judged by the closest part of the words in and around its window.
+Items of few words are looked up as they are: edited, they could be anything.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import RunHasher, blocks, mix, split_words
 from ledgerline.plans.inputs import table
 
-#: Items shorter than this many words are phrases that any text may hold.
+#: Items shorter than this many words have to occur exactly.
 MIN_WORDS = 8
 #: Larger than usual, since windows are looked up once per block and length.
 _BLOCK_BYTES = 3 << 20
@@ -34,16 +38,21 @@ _BLOCK_BYTES = 3 << 20
 _GROUP = 4_000
 
 
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Levenshtein distances between the rows of two arrays."""
+def edit_distances(a: np.ndarray, b: np.ndarray, parts: bool = False) -> np.ndarray:
+    """Levenshtein distances between the rows of two arrays.
+
+    With ``parts``, each row of ``b`` is compared with that part of the row of ``a`` which is closest to it.
+    """
     steps = np.arange(b.shape[1] + 1)
     row = np.broadcast_to(steps, (len(b), len(steps))).copy()
+    best = row[:, -1].copy()
     for i in range(a.shape[1]):
         change = row[:, :-1] + (a[:, i : i + 1] != b)
-        row[:, 0] = i + 1
+        row[:, 0] = 0 if parts else i + 1
         row[:, 1:] = np.minimum(change, row[:, 1:] + 1)
         row = np.minimum.accumulate(row - steps, axis=1) + steps
-    return row[:, -1]
+        best = np.minimum(best, row[:, -1])
+    return best if parts else row[:, -1]
 
 
 def _pairs(hashes: np.ndarray) -> np.ndarray:
@@ -54,16 +63,20 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
 class Benchmark:
     """Search tables of a bounded number of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float, walks: int = 6, samples: int = 8, places: int = 3):
+    def __init__(self, items: list[tuple[int, str]], max_edits: float, walks: int = 6, samples: int = 12, places: int = 3):
         self.max_edits, self.walks, self.samples, self.places = max_edits, walks, samples, places
         words = split_words(pa.array([t for _, t in items], pa.string()), lower=True, alphanumeric=True)
         pairs = _pairs(words.hashes)
         by_length = defaultdict(list)
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words and hash
+        whole = RunHasher(words.hashes)(words.first[:-1], words.first[1:])
         # By hash slot of a word pair, one bit for each length of the items that hold it (lengths 64 apart share one).
         self.slot_bits = np.uint64(max(10, int(64 * len(words.hashes)).bit_length()))
         self.pairs = np.zeros(1 << int(self.slot_bits), np.uint64)
-        for (item_id, _), a, b in zip(items, words.first[:-1], words.first[1:]):
-            if b - a >= MIN_WORDS:
+        for (item_id, _), a, b, run in zip(items, words.first[:-1], words.first[1:], whole.tolist()):
+            if 0 < b - a < MIN_WORDS:
+                self.short.setdefault(int(b - a), {}).setdefault(run, []).append(item_id)
+            elif b - a:
                 by_length[int(b - a)].append((item_id, words.hashes[a:b]))
                 self.pairs[self._slot(pairs[a : b - 1])] |= np.uint64(1 << int(b - a) % 64)
         self.lengths = {}
@@ -100,13 +113,26 @@ class Benchmark:
                 keys.append(key)
         return np.stack(keys)
 
+    @staticmethod
+    def _windows(first: np.ndarray, start: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those starts from which ``n`` words of one text follow, and their texts."""
+        row = np.searchsorted(first, start, side="right") - 1
+        inside = start + n <= first[row + 1]
+        return start[inside], row[inside]
+
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """``(text index, item_id, first word, words, edits)``: the best window for each text and item."""
         words = split_words(texts, lower=True, alphanumeric=True)
         found_in = self.pairs[self._slot(_pairs(words.hashes))]
         some = np.flatnonzero(found_in)
         hasher = RunHasher(words.hashes)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        for n, known in self.short.items():
+            start, row = self._windows(words.first, np.arange(len(words.hashes)), n)
+            runs = hasher(start, start + n)
+            for k in np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64))):
+                for item in known[int(runs[k])]:
+                    best.setdefault((int(row[k]), item), (0, 0, int(start[k] - words.first[row[k]]), n))
         for n, (ids, sequences, keys, order) in self.lengths.items():
             edits = int(self.max_edits * n)
             known = some[(found_in[some] & np.uint64(1 << n % 64)) != 0]
@@ -116,9 +142,7 @@ class Benchmark:
             fits = low <= high
             low, sizes = low[fits], (high - low + 1)[fits]
             start = np.unique(np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()))
-            row = np.searchsorted(words.first, start, side="right") - 1
-            inside = start + n <= words.first[row + 1]
-            start, row = start[inside], row[inside]
+            start, row = self._windows(words.first, start, n)
             if not len(start):
                 continue
             # Windows with the same words are looked up once.
@@ -133,21 +157,25 @@ class Benchmark:
             if not pairs:
                 continue
             window, item = np.array(sorted(pairs)).T
-            distance = np.concatenate(
-                [
-                    edit_distances(words.hashes[start[sample[window[a : a + _GROUP], None]] + np.arange(n)], sequences[item[a : a + _GROUP]])
-                    for a in range(0, len(window), _GROUP)
-                ]
-            )
+            text_ends = np.repeat(words.first[1:], np.diff(words.first))
             close = defaultdict(list)
-            for w, i, d in zip(window, item, distance):
-                if d <= edits:
-                    close[int(w)].append((int(i), int(d)))
+            for a in range(0, len(window), _GROUP):
+                w, i = window[a : a + _GROUP], item[a : a + _GROUP]
+                first = start[sample[w], None]
+                at = first + np.arange(-edits, n + edits)
+                inside = (at >= words.first[row[sample[w], None]]) & (at < text_ends[first])
+                around = np.where(inside, words.hashes[np.clip(at, 0, len(words.hashes) - 1)], 0)
+                distance = edit_distances(around, sequences[i], parts=True)
+                near = distance <= edits
+                # Of windows around the same passage, the one that holds it best is reported.
+                whole = edit_distances(words.hashes[(first + np.arange(n))[near]], sequences[i[near]])
+                for found in zip(w[near].tolist(), i[near].tolist(), distance[near].tolist(), whole.tolist()):
+                    close[found[0]].append(found[1:])
             for k in np.flatnonzero(np.isin(copy_of, list(close))):
-                for i, d in close[int(copy_of[k])]:
+                for i, d, whole in close[int(copy_of[k])]:
                     at = (int(row[k]), ids[i])
-                    best[at] = min(best.get(at, (n + 1, 0, 0)), (d, int(start[k] - words.first[row[k]]), n))
-        return [(r, item, at, n, d) for (r, item), (d, at, n) in best.items()]
+                    best[at] = min(best.get(at, (n + 1, 0, 0, 0)), (d, whole, int(start[k] - words.first[row[k]]), n))
+        return [(r, item, at, n, d) for (r, item), (d, _, at, n) in best.items()]
 
 
 def _benchmarks(spark: SparkSession, benchmark: DataFrame, max_edits: float, block_items: int) -> list:
@@ -164,13 +192,14 @@ def _benchmarks(spark: SparkSession, benchmark: DataFrame, max_edits: float, blo
 def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, block_items: int = 20_000) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, item_id, first_word, n_words, edits``.
 
-    A window matches when at most ``max_edits`` of the item's words have to be
-    inserted, deleted or replaced; words are runs of letters and digits, A-Z
-    as a-z.  One row for each document and item: the closest window, the
-    earliest of equals.  A large benchmark is worked through in blocks.
+    A passage matches when at most ``max_edits`` of the item's words have to be
+    inserted, deleted or replaced, and none in items of fewer than eight words;
+    words are runs of letters and digits, A-Z as a-z.  One row for each document
+    and item: the window that holds the closest passage, the earliest of equals.
+    A large benchmark is worked through in blocks.
 
-    Null and empty texts match nothing; items that are null or have fewer
-    than eight words are ignored.  Repeated documents give repeated rows.
+    Null and empty texts match nothing; items without an id or a word are
+    ignored.  Repeated documents give repeated rows.
     """
 
     def search(shared):
