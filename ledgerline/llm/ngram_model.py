@@ -31,7 +31,7 @@ from ledgerline.llm.words import blocks, mix, split_words
 from ledgerline.plans.inputs import table
 
 #: Tokens of a chunk, and tokens of the corpus for each bucket at most.
-_CHUNK, _BUCKET = 500_000, 4_000_000
+_CHUNK, _BUCKET = 500_000, 2_000_000
 #: Weight of a word's own share against its pair's, in occurrences of the word before it.
 _TRUST = 4.0
 _END = np.uint64(0xA5A5F00DCAFE1234)
@@ -100,16 +100,19 @@ class CountFilter:
     #: Every count up to 8, then steps of a quarter.
     LEVELS = np.unique(np.concatenate((np.arange(1, 9), 8 * 1.25 ** np.arange(150))).astype(np.int64))
     BITS, PROBES = 20, 8  # for each entry
+    SLICE = 1 << 16  # hashes at a time, so that nothing but the filter itself is large
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray):
         levels = np.searchsorted(self.LEVELS, counts, "right")
         self.size = np.uint64(max(64, levels.sum() * self.BITS))
         self.bits = np.zeros(int(self.size) // 8 + 1, np.uint8)
-        for level in range(levels.max(initial=0)):
-            place, step = self._start(hashes[levels > level], level)
-            for _ in range(self.PROBES):
-                np.bitwise_or.at(self.bits, *self._bit(place))
-                place += step
+        for first in range(0, len(hashes), self.SLICE):
+            some, top = hashes[first : first + self.SLICE], levels[first : first + self.SLICE]
+            for level in range(top.max()):
+                place, step = self._start(some[top > level], level)
+                for _ in range(self.PROBES):
+                    np.bitwise_or.at(self.bits, *self._bit(place))
+                    place += step
 
     def _start(self, hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the probes for a level begin, and how far apart they are."""
@@ -122,6 +125,10 @@ class CountFilter:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The level of each hash's count, 0 where it has none."""
+        slices = [self._counts(hashes[first : first + self.SLICE]) for first in range(0, len(hashes), self.SLICE)]
+        return np.concatenate([np.zeros(0, np.int64), *slices])
+
+    def _counts(self, hashes: np.ndarray) -> np.ndarray:
         found, left = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
         for level, count in enumerate(self.LEVELS):
             place, step = self._start(hashes[left], level)
@@ -137,7 +144,9 @@ class CountFilter:
 
 def _add_up(hashes: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All distinct hashes and their counts."""
-    distinct = np.unique(np.concatenate(hashes))
+    distinct = np.concatenate(hashes)
+    distinct.sort()  # in place
+    distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])] if len(distinct) else distinct
     counts = np.zeros(len(distinct), np.int64)
     for h, n in zip(hashes, times):
         counts[np.searchsorted(distinct, h)] += n  # a chunk names each hash once
@@ -164,14 +173,14 @@ def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         out = group[["chunk", "bucket", "pairs"]].assign(total=0, distinct=0)
-        hashes = [unpack_rising(x).view(np.uint64) for x in group["hashes"]]
-        distinct, counts = _add_up(hashes, [np.frombuffer(x, np.uint32) for x in group["times"]])
+        hashes = lambda: (unpack_rising(x).view(np.uint64) for x in group["hashes"])
+        distinct, counts = _add_up(list(hashes()), [np.frombuffer(x, np.uint32) for x in group["times"]])
         if group["pairs"].iloc[0]:
             known = CountFilter(distinct[counts > 0], counts[counts > 0])
             del distinct, counts
-            return out.assign(counts=[planes(known.counts(h)) for h in hashes])
+            return out.assign(counts=[planes(known.counts(h)) for h in hashes()])
         out.iloc[0, 3:] = counts.sum(), (counts > 0).sum()
-        return out.assign(counts=[planes(counts[np.searchsorted(distinct, h)]) for h in hashes])
+        return out.assign(counts=[planes(counts[np.searchsorted(distinct, h)]) for h in hashes()])
 
     asked = chunks.select("chunk", "words", "at", "lengths", "training").mapInArrow(ask, "bucket int, hashes binary, times binary, chunk long, pairs boolean")
     return stored(asked.groupBy("bucket", "pairs").applyInPandas(count, "chunk long, bucket int, pairs boolean, total long, distinct long, counts binary"), "counted")
