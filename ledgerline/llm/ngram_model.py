@@ -47,12 +47,12 @@ class Chunk:
 
     @classmethod
     def of(cls, words: bytes, at: bytes, lengths: bytes) -> Chunk:
-        return cls(np.frombuffer(words, np.uint64), from_planes(at), np.frombuffer(lengths, np.int64))
+        return cls(np.frombuffer(words, np.uint64), from_planes(at, np.int32), np.frombuffer(lengths, np.int64))
 
     @property
     def row(self) -> np.ndarray:
         """The text of each token."""
-        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+        return np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct hashes of neighbouring tokens of one text, rising; the place of each pair there, and its second token."""
@@ -68,7 +68,7 @@ def _chunks(docs: DataFrame, in_training: Callable[[int], bool]) -> DataFrame:
         def send():
             words, at = np.unique(np.concatenate(hashes), return_inverse=True)
             training = np.array([i is None or in_training(i) for i in ids], bool)
-            values = [part + number, len(at), ids, words.tobytes(), planes(at), np.concatenate(lengths).tobytes(), training.tobytes()]
+            values = [part + number, len(at), ids, words.tobytes(), planes(at, np.int32), np.concatenate(lengths).tobytes(), training.tobytes()]
             types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], ["chunk", "n_tokens", "ids", "words", "at", "lengths", "training"])
 
@@ -165,6 +165,8 @@ def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
                 yield sent(b.column("chunk")[i], False, chunk.words, np.bincount(chunk.at, trained, len(chunk.words)))
                 pairs, at, second = chunk.pairs()
                 yield sent(b.column("chunk")[i], True, pairs, np.bincount(at, trained[second], len(pairs)))
+                del chunk, trained, pairs, at, second
+                pa.default_memory_pool().release_unused()  # workers stay on with what they have
 
     def sent(chunk, pairs, hashes, times):
         bucket = bucket_of(hashes, buckets)

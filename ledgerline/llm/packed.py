@@ -43,14 +43,14 @@ def unpack(column: pd.Series, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype)
 
 
-def planes(values: np.ndarray) -> bytes:
+def planes(values: np.ndarray, kind: type = np.int64) -> bytes:
     """Integers, all low bytes first, so that small ones shrink when they are compressed."""
-    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
 
 
-def from_planes(packed: bytes) -> np.ndarray:
+def from_planes(packed: bytes, kind: type = np.int64) -> np.ndarray:
     """The integers of one byte string of ``planes``."""
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def pack_rising(bucket: np.ndarray, buckets: int, values: np.ndarray) -> list[bytes]:
