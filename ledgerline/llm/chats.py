@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
 from ledgerline.plans.inputs import table
 
-#: Turns that are hashed and rendered together; longer conversations are dealt out in such parts.
+#: Turns that one task hashes and renders together; parts of longer conversations are put together afterwards.
 PART_TURNS = 1000
 
 
@@ -46,24 +47,27 @@ def _prefixes(turns: DataFrame) -> DataFrame:
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """Turns of the conversations that are no prefix and no later copy of another one."""
-    rolled = _prefixes(turns.where("conv_id is not null").select("conv_id", "turn", "role", "text"))
-    whole = rolled.groupBy("conv_id").agg(F.max_by("prefix", "place").alias("whole"), F.max("place").alias("turns"))
-    # Prefixes that end inside a conversation; common ones are merged before the join.
-    inner = rolled.join(whole.select("conv_id", "turns"), "conv_id").where("place < turns").select(F.col("prefix").alias("whole")).distinct()
-    kept = whole.join(inner, "whole", "left_anti").groupBy("whole").agg(F.min("conv_id").alias("conv_id")).select("conv_id")
-    return rolled.join(kept, "conv_id", "left_semi")
+    rolled = stored(_prefixes(turns.where("conv_id is not null").select("conv_id", "turn", "role", "text")), "turns")
+    ends = rolled.groupBy("conv_id").agg(F.max_by("prefix", "place").alias("prefix"), F.max("place").alias("turns"))
+    # Copies are merged before the join, and so are common prefixes: each hash is there once.
+    distinct = ends.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"))
+    inner = rolled.join(ends.select("conv_id", "turns"), "conv_id").where("place < turns").select("prefix").distinct()
+    return rolled.join(distinct.join(inner, "prefix", "left_anti").select("conv_id"), "conv_id", "left_semi")
 
 
 def render(turns: DataFrame) -> DataFrame:
-    """``conv_id, part, n_turns, text``: turns between role marks, as chat models are trained on.
+    """``conv_id, n_turns, text``: turns between role marks, as chat models are trained on.
 
-    Null and repeated turns keep their place by turn, role and text; null
-    roles and texts are rendered as empty.  Conversations longer than 1000
-    turns have several parts, in order.  Rows without ``conv_id`` go.
+    Each conversation is one row, however long.  Null and repeated turns keep
+    their place by turn, role and text; null roles and texts are rendered as
+    empty.  Rows without ``conv_id`` go; other columns are ignored.
     """
     line = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n"))
-    parts = maximal_conversations(turns).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
-    return parts.select("conv_id", "part", F.size("lines").alias("n_turns"), F.array_join("lines.line", "").alias("text"))
+    in_order = lambda rows, text: F.array_join(F.transform(F.sort_array(F.collect_list(rows)), lambda x: x[text]), "")
+    parts = maximal_conversations(turns).groupBy("conv_id", "part").agg(
+        F.count("*").alias("size"), in_order(F.struct("place", line.alias("line")), "line").alias("lines")
+    )
+    return parts.groupBy("conv_id").agg(F.sum("size").alias("n_turns"), in_order(F.struct("part", "lines"), "lines").alias("text"))
 
 
 def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
