@@ -1,7 +1,7 @@
 """Erasing one customer everywhere, so that no later rebuild brings them back.
 
 A customer's rows lie in four stores: landed rows, staging, fact and
-quarantine.  Ids are typed in many ways, so they are compared without white
+quarantine, and in the archives of staging and fact where there are any.  Ids are typed in many ways, so they are compared without white
 space, case and the script of their digits.  A row that lost its customer id
 still belongs to the customer when it shares a transaction id with a row that
 has it, in whichever store.
@@ -78,6 +78,8 @@ def erase_rows(wh: Warehouse, landed: DataFrame, customer_id: str, cleaned: str)
     ``rows_before``, ``rows_erased`` and ``rows_left``.
     """
     tables = {"staging": wh.staging(), "fact": wh.fact(), "quarantine": wh.quarantine()}
+    archives = {f"{name}_archive": wh.archive(name) for name in ("staging", "fact")}
+    tables |= {name: rows for name, rows in archives.items() if rows.inputFiles()}
     rows = CustomerRows([landed, *tables.values()], customer_id)
     marked = rows.mark(landed)
     stores = [marked.select(F.col("batch_file").alias("store"), GONE)]
@@ -88,9 +90,8 @@ def erase_rows(wh: Warehouse, landed: DataFrame, customer_id: str, cleaned: str)
     receipt = receipt.withColumn("rows_left", F.col("rows_before") - F.col("rows_erased")).checkpoint(eager=True)
     kept = marked.where(~F.col(GONE)).select(*LANDED_SCHEMA.fieldNames())
     kept.hint("rebalance", "batch_file").write.partitionBy("batch_file").parquet(cleaned)
-    wh.remove_rows("staging", rows.mark, GONE)
-    wh.remove_rows("fact", rows.mark, GONE)
-    wh.remove_rows("quarantine", rows.mark, GONE)
+    for name in tables:
+        wh.remove_rows(name, rows.mark, GONE)
     # An empty table has no row to count, but belongs on the receipt.
     names = wh.spark.createDataFrame([(name,) for name in tables], "store string")
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_erased", "rows_left")]

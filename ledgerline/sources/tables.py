@@ -13,6 +13,9 @@ Layout under one root folder:
   partitioned by ``transaction_month`` (first day of the month).  A merge
   rewrites only the months holding changed rows; other months keep their files.
 - ``quarantine/``: rejected rows, append only.
+- ``archive/staging/``, ``archive/fact/``: finished transactions that daily loads
+  no longer look at, by calendar month.
+- ``sales/``: a summary of fact per day and product, by calendar month.
 - ``products/``: the product catalog, in a warehouse that keeps its own.
 - ``runs/``: one row per applied or skipped landing file, so that a backlog or
   a stream can resume without applying a file twice.
@@ -55,6 +58,16 @@ RUNS_SCHEMA = T.StructType(
 )
 
 
+SALES_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_date", T.DateType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("transactions", T.LongType()),
+        T.StructField("completed_amount", T.DecimalType(20, 2)),
+        T.StructField("refunded_amount", T.DecimalType(20, 2)),
+    ]
+)
+
 LAYOUT_SCHEMA = T.StructType([T.StructField("staging_buckets", T.IntegerType())])
 
 
@@ -130,6 +143,13 @@ class Warehouse:
     def products_path(self) -> str:
         return f"{self.root}/products"
 
+    @property
+    def sales_path(self) -> str:
+        return f"{self.root}/sales"
+
+    def archive_path(self, name: str) -> str:
+        return f"{self.root}/archive/{name}"
+
     @property
     def runs_path(self) -> str:
         return f"{self.root}/runs"
@@ -176,6 +196,15 @@ class Warehouse:
     def quarantine(self) -> DataFrame:
         return read_or_empty(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
+    def archive(self, name: str) -> DataFrame:
+        """The archived rows of ``staging`` or ``fact``."""
+        return read_or_empty(self.spark, self.archive_path(name), FACT_STORED).select(*TXN_COLUMNS)
+
+    def sales(self) -> DataFrame:
+        """The sales summary as last refreshed."""
+        stored = read_or_empty(self.spark, self.sales_path, _with(SALES_SCHEMA, FACT_PARTITION, T.DateType()))
+        return stored.select(*SALES_SCHEMA.fieldNames())
+
     def products(self) -> DataFrame:
         return read_or_empty(self.spark, self.products_path, PRODUCT_SCHEMA)
 
@@ -297,9 +326,9 @@ class Warehouse:
         self._empty_folder(self.changes_path)
         return len(touched)
 
-    def _empty_folder(self, path: str) -> None:
+    def _empty_folder(self, path: str, schema: T.StructType = TXN_SCHEMA) -> None:
         """Put an empty file in the place of a table's, or a partition's, files."""
-        nothing = self.spark.createDataFrame([], TXN_SCHEMA).coalesce(1)
+        nothing = self.spark.createDataFrame([], schema).coalesce(1)
         nothing.write.mode("overwrite").parquet(path)
 
     def merge_fact(self, valid: DataFrame) -> int:
@@ -326,7 +355,7 @@ class Warehouse:
         return len(months)
 
     def remove_rows(self, name: str, mark: Callable[[DataFrame], DataFrame], flag: str) -> int:
-        """Remove the rows of staging, fact or quarantine in which ``mark`` sets the column ``flag``.
+        """Remove the rows of staging, fact, their archives or quarantine in which ``mark`` sets the column ``flag``.
 
         Only partitions that lose rows are rewritten (quarantine has none and is
         rewritten whole).  ``mark`` may not read the table itself, whose files
@@ -344,6 +373,8 @@ class Warehouse:
         path, schema, column, order = {
             "staging": (self.staging_path, STAGING_STORED, STAGING_PARTITION, "transaction_id"),
             "fact": (self.fact_path, FACT_STORED, FACT_PARTITION, "customer_id"),
+            "staging_archive": (self.archive_path("staging"), FACT_STORED, FACT_PARTITION, "customer_id"),
+            "fact_archive": (self.archive_path("fact"), FACT_STORED, FACT_PARTITION, "customer_id"),
         }[name]
         stored = read_or_empty(self.spark, path, schema)
         sizes = mark(stored).groupBy(column).agg(F.count_if(flag).alias("gone"), F.count(F.lit(1)).alias("n"))
@@ -357,6 +388,19 @@ class Warehouse:
                 self._empty_folder(f"{path}/{column}={r[column]}")
         return sum(r["gone"] for r in touched)
 
+    def append_archive(self, name: str, rows: DataFrame) -> None:
+        """Add rows of ``staging`` or ``fact`` to its archive; archived files are never rewritten."""
+        dated = rows.select(*TXN_COLUMNS).withColumn(FACT_PARTITION, month_of("transaction_date"))
+        dated.hint("rebalance", FACT_PARTITION).write.mode("append").partitionBy(FACT_PARTITION).parquet(self.archive_path(name))
+
+    def replace_sales(self, sales: DataFrame, months: list) -> None:
+        """Replace the summary of some months by their rows in ``sales``; other months keep their files."""
+        rows = sales.withColumn(FACT_PARTITION, month_of("transaction_date")).where(F.col(FACT_PARTITION).isin(months))
+        self._overwrite_partitions(rows, FACT_PARTITION, self.sales_path, "product_id")
+        left = {r[0] for r in rows.select(FACT_PARTITION).distinct().collect()}
+        for month in set(months) - left:
+            self._empty_folder(f"{self.sales_path}/{FACT_PARTITION}={month}", SALES_SCHEMA)
+
     def append_quarantine(self, additions: DataFrame) -> int:
         """Append new quarantine rows; returns how many (0 means no write).
 

@@ -8,14 +8,14 @@ import decimal
 import duckdb
 import pytest
 
-from ledgerline.plans import checks, erasure, loading, reports, scans
+from ledgerline.plans import archive, checks, erasure, loading, reports, scans
 
 TABLES = ["txn_feed", "landing_files", "staged_txns", "fact_txns", "error_store", "product_catalog"]
 
 
 def _pairs():
     out = []
-    for module in (checks, scans, reports, loading, erasure):
+    for module in (archive, checks, scans, reports, loading, erasure):
         for const in dir(module):
             if const.endswith("_SQL"):
                 job = getattr(module, const[: -len("_SQL")].lower(), None)
