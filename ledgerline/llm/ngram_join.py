@@ -251,9 +251,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     one shingle, A-Z as a-z.  ``component_id`` is the smallest ``doc_id`` in
     reach of any number of links.
 
-    Null and blank texts have no shingles and no links.  A row with a null
-    ``doc_id`` connects others but names no component.  Repeated rows give
-    repeated results; other columns are ignored.
+    Null and blank texts have no shingles and no links.  ``doc_id`` must tell
+    rows apart: number rows first where it can be null or repeated, as
+    ``keep_one_of_each`` does.  Other columns are ignored.
     """
     sets = stored(_document_sets(docs, words, percent), "sets")
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"), F.any_value("signature").alias("signature"), F.any_value("parities").alias("parities"))
@@ -277,8 +277,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Corpus stage: of every group of near duplicates only the row with the smallest id stays; null ids come last."""
     # Ids can be null or repeated, so rows get numbers of their own, written down before they are used.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("at"), F.struct("*").alias("row")), "rows")
+    groups = near_duplicates(rows.select(F.col("at").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("at"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at"))["at"]
+    kept = rows.select("at", "row.doc_id").join(groups, "at").groupBy("component_id").agg(first.alias("at"))
+    return rows.join(kept, "at", "left_semi").select("row.*")
