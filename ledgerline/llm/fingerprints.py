@@ -4,7 +4,8 @@ A run of five words is kept when the smallest hash among its word pairs is that
 of the first or the last pair.  Whether a run is kept depends on the run alone,
 so the same passage gives the same anchors in every text, wherever it stands;
 of any four neighbouring runs at least one is kept.  A fingerprint holds the
-smallest anchor hashes of a text, from which the overlap of two texts follows.
+anchors with the smallest hashes of a text and their places; how many of them
+two texts have in common, in the same order, tells how alike the texts are.
 All of this is column expressions.
 """
 
@@ -56,21 +57,55 @@ def anchors(text: Column) -> Column:
 
 
 def sketch(text: Column) -> Column:
-    """The ``SIZE`` smallest distinct anchor hashes of a text, ascending; empty without words."""
-    hashes = F.transform(anchors(F.coalesce(text, F.lit(""))), lambda a: a["hash"])
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SIZE)
+    """The anchors of a text with the ``SIZE`` smallest hashes, as an array of ``(hash, at)`` by hash; empty without words.
+
+    Of anchors that repeat in a text, the first one counts.
+    """
+
+    def smallest(found: Column) -> Column:
+        top = F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda a: a["hash"]))), 1, SIZE)
+        low = _let(F.array_max(top), lambda last: F.filter(found, lambda a: a["hash"] <= last))
+        by_hash = F.sort_array(F.transform(low, lambda a: F.struct(a["hash"].alias("hash"), a["at"].alias("at"))))
+        return _let(by_hash, lambda s: F.filter(s, lambda a, i: (i == 0) | (F.get(s, i - 1)["hash"] != a["hash"])))
+
+    return _let(anchors(F.coalesce(text, F.lit(""))), smallest)
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as hexadecimal text, eight digits for each hash."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+    """A fingerprint as text: for each anchor its hash in eight hexadecimal digits, a colon and its place in words."""
+    digits = lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")
+    return F.array_join(F.transform(fingerprint, lambda a: F.concat(digits(a["hash"]), F.lit(":"), a["at"].cast("string"))), ",")
+
+
+def _in_order(places: Column) -> Column:
+    """The length of the longest chain of ``(a, b)`` in which both places grow; ``places`` are sorted by ``a``."""
+    chains = lambda done, x: F.concat(done, F.array(F.struct(x["b"].alias("b"), (F.coalesce(
+        F.array_max(F.transform(F.filter(done, lambda y: y["b"] < x["b"]), lambda y: y["n"])), F.lit(0)) + 1).alias("n"))))
+    none = F.array().cast("array<struct<b:int,n:int>>")
+    return F.aggregate(places, none, chains, lambda done: F.coalesce(F.array_max(F.transform(done, lambda y: y["n"])), F.lit(0)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors, 0 to 1: how many of the smallest hashes of both together are in both."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    common = F.size(F.array_intersect(union, F.array_intersect(a, b)))
-    return F.when(F.size(union) == 0, 1.0).otherwise(common / F.size(union))
+    """Estimated share of anchors that two texts have in common and in the same order, 0 to 1.
+
+    Of the smallest hashes of both together, those count that are in both
+    fingerprints and belong to the longest chain whose places grow in both
+    texts.  Inserted or deleted passages move places without breaking a chain;
+    passages that changed places break it.
+    """
+    hashes = lambda fingerprint: F.transform(fingerprint, lambda x: x["hash"])
+    union = F.slice(F.sort_array(F.array_union(hashes(a), hashes(b))), 1, SIZE)
+
+    def share(union: Column) -> Column:
+        both = F.array_intersect(union, F.array_intersect(hashes(a), hashes(b)))
+        # Both fingerprints are sorted by hash, so their common anchors stand side by side.
+        shared = lambda common: F.zip_with(
+            *(F.filter(x, lambda y: F.array_contains(common, y["hash"])) for x in (a, b)),
+            lambda x, y: F.struct(x["at"].alias("a"), y["at"].alias("b")),
+        )
+        return F.when(F.size(union) == 0, 1.0).otherwise(_in_order(F.sort_array(_let(both, shared))) / F.size(union))
+
+    return _let(union, share)
 
 
 def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) -> DataFrame:
