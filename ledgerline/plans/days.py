@@ -41,12 +41,13 @@ def land_changes(spark: SparkSession, folder: str, as_of, seed: int, n_new: int
 def ingest_newest(wh: Warehouse, folder: str, as_of, multiline: bool = False) -> dict:
     """Bring the newest batch of the landing folder into staging; no other batch is read.
 
-    An empty folder, like a newest file without a single byte, changes nothing.
+    An empty folder, like a newest file without a single byte or one that was
+    withdrawn, changes nothing.
     ``multiline`` is for batches whose quoted fields hold line breaks.
     """
     landing = newest_landing(wh.spark, folder, multiline)
     name = latest_file(landing.files)
-    return {} if name is None else runs.ingest_file(wh, landing, name, as_of)
+    return {} if name is None or name in wh.withdrawn_files() else runs.ingest_file(wh, landing, name, as_of)
 
 
 def run_day(wh: Warehouse, folder: str, as_of, multiline: bool = False) -> dict:

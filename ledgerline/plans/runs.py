@@ -26,13 +26,21 @@ from ledgerline.operators.incremental import IGNORE, INSERT, UPDATE, classify_ch
 from ledgerline.operators.merge import quarantine_additions
 from ledgerline.schema import CANONICAL_HEADER, TXN_COLUMNS
 from ledgerline.sources.landing import HeaderMismatch, Landing, latest_file
-from ledgerline.sources.tables import Warehouse
+from ledgerline.sources.tables import WITHDRAWN, Warehouse
 
 log = logging.getLogger(__name__)
 
 APPLIED, SKIPPED_HEADER = "applied", "skipped: header"
 
 
+def without_withdrawn(wh: Warehouse, landing: Landing) -> Landing:
+    """``landing`` without the files that were withdrawn from ``wh``."""
+    names = sorted(wh.withdrawn_files())
+    if not names:
+        return landing
+    return Landing(landing.files.where(~F.col("file_name").isin(names)), landing.rows.where(~F.col("batch_file").isin(names)))
+
+
 def _header_of(landing: Landing, name: str) -> str | None:
     row = landing.files.where(F.col("file_name") == name).select("header").first()
     if row is None:
@@ -142,6 +150,7 @@ def load_warehouse(wh: Warehouse, catalog: DataFrame, as_of, marks: DataFrame |
 
 def daily_run(wh: Warehouse, landing: Landing, catalog: DataFrame, as_of) -> dict:
     """Ingest the newest batch by name, then load; a bad header stops before any write."""
+    landing = without_withdrawn(wh, landing)
     name = latest_file(landing.files)
     counts = {}
     if name is not None:

@@ -75,6 +75,9 @@ def _with(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(name, dtype)])
 
 
+#: Outcome in the run log of a landing file whose effects were undone.
+WITHDRAWN = "withdrawn"
+
 #: Files of staged changes that readers put up with before they are merged.
 MAX_CHANGE_FILES = 32
 
@@ -444,6 +447,10 @@ class Warehouse:
         """Names of landing files already applied or skipped (file names only)."""
         return {r[0] for r in self.runs().select("file_name").distinct().collect()}
 
+    def withdrawn_files(self) -> set[str]:
+        """Names of landing files whose effects were undone; no run applies them again."""
+        return {r[0] for r in self.runs().where(F.col("outcome") == WITHDRAWN).select("file_name").distinct().collect()}
+
     def tables(self) -> DataFrame:
         """Staging, fact and quarantine rows tagged by ``table_name``.
 
