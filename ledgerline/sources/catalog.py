@@ -40,6 +40,7 @@ def register_tables(spark: SparkSession, wh: Warehouse, products_path: str | Non
     """Create the namespaces and tables over ``wh`` if absent; returns the table names."""
     names = table_names(prefix)
     wh.compact_staging()
+    wh.compact_fact()
     for space in ("staging", "public", "quarantine"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{space} LOCATION '{wh.root}/_catalog/{prefix}{space}'")
     spark.sql(
