@@ -29,7 +29,7 @@ def daily_amounts(conformed: DataFrame) -> DataFrame:
 
 
 def daily_amounts_stream(
-    spark: SparkSession, folder: str, result_path: str, checkpoint: str, files_per_trigger: int = 8
+    spark: SparkSession, folder: str, result_path: str, checkpoint: str, files_per_trigger: int = 1000
 ):
     """Stream landed-row files (Parquet, ``batch_file`` plus text fields) into per-date totals.
 
