@@ -66,8 +66,8 @@ def header_ok(header: F.Column) -> F.Column:
 def batch_of_path(path: F.Column) -> F.Column:
     """The batch a physical file belongs to: its own name, or its directory's when
     the directory is itself named like a batch (a batch written as part files)."""
-    parent = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
-    own = F.regexp_extract(path, r"([^/]+)$", 1)
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    own = F.substring_index(path, "/", -1)
     return F.when(parent.startswith(BATCH_PREFIX) & parent.endswith(BATCH_SUFFIX), parent).otherwise(own)
 
 

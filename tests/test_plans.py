@@ -6,8 +6,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import checks, reports, scans
+from ledgerline.sources.landing import batch_of_path
 
 
 def plan_of(df) -> str:
@@ -59,3 +61,11 @@ def test_no_python_in_the_plan(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_batches_are_named_without_searching_their_paths(spark):
+    folder = "file:/a/daily_transactions_x"
+    paths = [f"{folder}/daily_transactions_1.csv/part-0.csv", f"{folder}/daily_transactions_2.csv", f"{folder}/other.csv"]
+    named = spark.createDataFrame([(p,) for p in paths], "path string").select(batch_of_path(F.col("path")))
+    assert [r[0] for r in named.collect()] == ["daily_transactions_1.csv", "daily_transactions_2.csv", "other.csv"]
+    assert "regexp" not in plan_of(named)
