@@ -165,6 +165,11 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
 
 
+def _decode_ids(pieces: PieceEncoder, ids: pa.ListScalar) -> str:
+    """The text of one list of ids, which the model reads from Arrow's memory without a Python object for each."""
+    return pieces.decode(ids.values.to_numpy()) if ids.values else ""
+
+
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` text of every row; without ids it is empty."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
@@ -174,8 +179,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1)
-                ids = one.column("ids")[0].as_py()
-                yield one.append_column("decoded", pa.array([pieces.decode(ids) if ids else ""]))
+                yield one.append_column("decoded", pa.array([_decode_ids(pieces, one.column("ids")[0])]))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
 

@@ -4,12 +4,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import documents, no_documents, odd_documents
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from ledgerline.llm.sentence_pieces import PieceEncoder, decode_texts, encode_texts, read_model
+from ledgerline.llm.sentence_pieces import PieceEncoder, _decode_ids, decode_texts, encode_texts, read_model
 
 # Made up: blanks in all places, accents apart from their letters, ligatures, wide letters and signs without a piece.
 PARTS = ["a", "The", " ", "  ", "\t", "\n", "é", "é", "ﬁ", "Ａ", "①", "한", "ᄒ", "ᅡ", "一", "　", "▁", "\U0001f600", "​", "<s>", "</s>", "2024", " ", "ｶ", "ﾞ", "\x00", "㍿"]
@@ -73,3 +74,13 @@ def test_odd_rows(spark, model):
     rows = decode_texts(encode_texts(odd_documents(spark), model), model).collect()
     assert len(rows) == 10 and sum(not r["ids"] for r in rows) == 3
     assert encode_texts(no_documents(spark), model).count() == 0
+
+
+def test_ids_are_decoded_as_arrays():
+    class Pieces:
+        def decode(self, ids):
+            assert isinstance(ids, np.ndarray)
+            return " ".join(map(str, ids))
+
+    lists = pa.array([[5, 6], [], None, [7]], pa.list_(pa.int32()))
+    assert [_decode_ids(Pieces(), ids) for ids in lists] == ["5 6", "", "", "7"]
