@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import checks, reports, scans
+from ledgerline.plans.inputs import table
 from ledgerline.sources.landing import batch_of_path
 
 
@@ -69,3 +70,11 @@ def test_batches_are_named_without_searching_their_paths(spark):
     named = spark.createDataFrame([(p,) for p in paths], "path string").select(batch_of_path(F.col("path")))
     assert [r[0] for r in named.collect()] == ["daily_transactions_1.csv", "daily_transactions_2.csv", "other.csv"]
     assert "regexp" not in plan_of(named)
+
+
+def test_tasks_of_the_version_history_grow_with_the_feed(spark, sf001, monkeypatch):
+    rows = table(spark, sf001, "txn_feed").count()
+    monkeypatch.setattr(reports, "HISTORY_ROWS", rows // 20)
+    history = reports.version_history(spark, sf001)
+    assert "REPARTITION_BY_NUM" in plan_of(history)
+    assert f", {rows // (rows // 20) + 1})" in plan_of(history)
