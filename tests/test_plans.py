@@ -8,6 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions.convert import conform_types
 from ledgerline.plans import checks, reports, scans
 from ledgerline.plans.inputs import table
 from ledgerline.sources.landing import batch_of_path
@@ -72,6 +73,11 @@ def test_batches_are_named_without_searching_their_paths(spark):
     assert "regexp" not in plan_of(named)
 
 
+def test_fields_are_converted_once(spark, sf001):
+    plan = conform_types(table(spark, sf001, "txn_feed"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as decimal(10,2)") == plan.count("as timestamp)") == 1
+
+
 def test_tasks_of_the_version_history_grow_with_the_feed(spark, sf001, monkeypatch):
     rows = table(spark, sf001, "txn_feed").count()
     monkeypatch.setattr(reports, "HISTORY_ROWS", rows // 20)
