@@ -76,6 +76,15 @@ def test_counts_survive_a_stop_inside_a_file(spark, catalog, monkeypatch, stop_a
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
 
 
+def test_a_stream_reads_its_files_as_text_once(spark, catalog, monkeypatch):
+    folder, seen = work_folder(spark, "landing"), []
+    write_batch(transactions(spark, 5), folder, AS_OF)
+    monkeypatch.setattr(runs, "apply_files", lambda wh, landing, *rest: seen.extend(landing.rows.inputFiles()))
+    checkpoint, _ = streams.new_stream_folders(spark, "once")
+    streams.ingest_arrived_files(spark, folder, empty_warehouse(spark, "once"), catalog, checkpoint, AS_OF)
+    assert seen and all(path.endswith(".parquet") for path in seen)
+
+
 def test_instants_may_be_dates_or_have_a_zone(spark):
     forms = ["2024-07-01", "2024-07-01T00:00:00Z", "2024-07-01 02:00:00+02:00", datetime(2024, 7, 1)]
     row = spark.range(1).select(*[F.unix_seconds(utc_instant(f)).alias(f"c{i}") for i, f in enumerate(forms)]).first()
