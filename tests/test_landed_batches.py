@@ -18,9 +18,9 @@ from ledgerline.operators.merge import quarantine_additions
 from ledgerline.plans import runs, scans, streams
 from ledgerline.plans.inputs import empty_warehouse, table
 from ledgerline.plans.reports import file_date
-from ledgerline.schema import TXN_COLUMNS
+from ledgerline.schema import CANONICAL_HEADER, TXN_COLUMNS
 from ledgerline.session import work_folder
-from ledgerline.sources.landing import read_landing_folder, write_batch
+from ledgerline.sources.landing import read_landing_folder, scan_csv, write_batch
 from ledgerline.streaming.ingest import run_outcomes
 
 AS_OF = datetime(2026, 1, 5, 2)
@@ -120,3 +120,11 @@ def test_fact_changes_within_dates(spark, sf001):
     assert got.count() == want.count() > 0 and got.exceptAll(want.select(*got.columns)).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(transaction_date" in plan.split("PushedFilters")[1]
+
+
+def test_scanned_lines_are_not_shuffled(spark, tmp_path):
+    for i in (1, 2):
+        (tmp_path / f"daily_transactions_2026-03-0{i}_02-00-00.csv").write_text(f"{CANONICAL_HEADER}\nA{i},C1,P1,5,2026-03-01,completed,\n")
+    rows, rejected = scan_csv(spark, str(tmp_path))
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["transaction_id"] for r in rows.collect()) == ["A1", "A2"] and rejected.isEmpty()
