@@ -79,14 +79,14 @@ def parse_landing_lines(lines: DataFrame) -> Landing:
     ``_block_start``, ``_modified`` and ``_line`` (increasing in read order
     within a task).  The header of a physical file is its first line: the
     smallest ``_line`` among rows read from the split starting at offset 0.
-    That is a small per-file aggregate joined back, not a sort of the file.  It
-    is written first, so that Spark knows its size and sends it to the lines,
-    which need no shuffle, and so that files and rows share it.
+    That is a small per-file aggregate, sent to the lines, which need no shuffle.
     """
-    heads = written(
-        lines.where(F.col("_block_start") == 0).groupBy("_path").agg(F.min("_line").alias("_head_line")), "heads"
+    heads = (
+        lines.where(F.col("_block_start") == 0)
+        .groupBy("_path")
+        .agg(F.min("_line").alias("_head_line"))
     )
-    marked = lines.join(heads, "_path", "left").withColumn(
+    marked = lines.join(F.broadcast(heads), "_path", "left").withColumn(
         "_is_head", F.col("_line") == F.col("_head_line")
     )
     header_text = F.coalesce(F.col(_CORRUPT), F.concat_ws(",", *[F.col(c) for c in TXN_COLUMNS]))

@@ -126,5 +126,10 @@ def test_scanned_lines_are_not_shuffled(spark, tmp_path):
     for i in (1, 2):
         (tmp_path / f"daily_transactions_2026-03-0{i}_02-00-00.csv").write_text(f"{CANONICAL_HEADER}\nA{i},C1,P1,5,2026-03-01,completed,\n")
     rows, rejected = scan_csv(spark, str(tmp_path))
-    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # no table counts as small by itself
+    try:
+        plan = read_landing_folder(spark, str(tmp_path)).rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert sorted(r["transaction_id"] for r in rows.collect()) == ["A1", "A2"] and rejected.isEmpty()
